@@ -9,8 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import marts, pricing, quality, reports, staging
-from .sources.tables import read_prices, read_raw_events
+import os
+
+from pyspark.sql import functions as F
+
+from .operators import marts, messages, metering, pricing, quality, reports, staging
+from .sources import messages as codec
+from .sources.storage import run_dir
+from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,3 +131,86 @@ def dedup_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cost_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.cost_totals_reconciliation(_staged(spark, tables_dir))
+
+
+# --- event topic messages ------------------------------------------------------------
+
+
+def decode_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codec.decode_events(read_messages(spark, tables_dir))
+
+
+def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every raw event and publish the messages, keyless, to a topic folder."""
+    encoded = codec.encode_events(read_raw_events(spark, tables_dir))
+    codec.publish_messages(encoded, path=os.path.join(run_dir(spark, "encode_events"), "topic"))
+    return encoded
+
+
+def event_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    encoded = codec.encode_events(read_raw_events(spark, tables_dir))
+    decoded = codec.decode_events(encoded, keep=("id",))
+    return decoded.drop("event_at")
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.late_arrival_profile(read_messages(spark, tables_dir))
+
+
+def schema_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.schema_violation_counts(read_messages(spark, tables_dir))
+
+
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write good messages to a raw table and bad ones to a quarantine table; return the bad ones."""
+    _, bad = messages.quarantine_messages(
+        read_messages(spark, tables_dir), os.path.join(run_dir(spark, "quarantine"), "messages")
+    )
+    return bad
+
+
+# --- gateway call log --------------------------------------------------------------
+
+
+def successful_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metering.successful_calls(read_call_log(spark, tables_dir)).select("call_id", "status_code")
+
+
+def call_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metering.distinct_calls(metering.attribute_calls(read_call_log(spark, tables_dir)))
+
+
+def model_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls = read_call_log(spark, tables_dir)
+    resolved = metering.resolve_models(calls, read_prices(spark, tables_dir))
+    return metering.distinct_calls(resolved.select("call_id", "requested_model", "resolved_model", "billed_model"))
+
+
+def usage_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls = read_call_log(spark, tables_dir)
+    ok = calls.where(metering.is_success(F.col("status_code")) & metering.parses_as_object())
+    return metering.distinct_calls(ok.select("call_id", *metering.usage_columns()))
+
+
+def call_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls = metering.successful_calls(read_call_log(spark, tables_dir))
+    return metering.distinct_calls(calls.select("call_id", *metering.timing_columns()))
+
+
+def meter_call_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter the call log, append the events to a raw event table and publish them as messages."""
+    events = metering.meter_calls(read_call_log(spark, tables_dir), read_prices(spark, tables_dir))
+    out = run_dir(spark, "meter_call_log")
+    table = os.path.join(out, "inference_events")
+    events.write.mode("append").parquet(table)
+    stored = spark.read.parquet(table)
+    codec.publish_messages(codec.encode_events(stored, key=None), path=os.path.join(out, "topic"))
+    return stored
+
+
+def call_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metering.call_error_rates(read_call_log(spark, tables_dir))
+
+
+def billed_vs_requested_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metering.billed_vs_requested_model(read_call_log(spark, tables_dir), read_prices(spark, tables_dir))
