@@ -13,10 +13,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from .operators import marts, messages, metering, pricing, quality, reports, staging
+from .operators import analytics, approx, marts, messages, metering, pricing, quality, reports, staging
 from .sources import messages as codec
 from .sources.storage import run_dir
 from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events
+from .streaming import windows
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,3 +215,81 @@ def call_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def billed_vs_requested_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metering.billed_vs_requested_model(read_call_log(spark, tables_dir), read_prices(spark, tables_dir))
+
+
+# --- analytics -----------------------------------------------------------------------
+
+
+def provider_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.provider_daily_cost(_staged(spark, tables_dir))
+
+
+def feature_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.feature_cost_breakdown(_staged(spark, tables_dir))
+
+
+def top_users_by_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_users_by_cost(_staged(spark, tables_dir))
+
+
+def team_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.team_spend_share(_staged(spark, tables_dir))
+
+
+def daily_cost_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_cost_change(_staged(spark, tables_dir))
+
+
+def month_to_date_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.month_to_date_spend(_staged(spark, tables_dir))
+
+
+def hourly_usage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_usage_profile(_staged(spark, tables_dir))
+
+
+def exact_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.exact_latency_percentiles(_staged(spark, tables_dir))
+
+
+def user_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.user_activity_sessions(_staged(spark, tables_dir))
+
+
+def team_provider_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.team_provider_pivot(_staged(spark, tables_dir))
+
+
+def trailing_cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trailing_cost_anomalies(_staged(spark, tables_dir))
+
+
+def sigma_clipped_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sigma_clipped_baseline(_staged(spark, tables_dir))
+
+
+def latency_token_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.latency_token_fit(_staged(spark, tables_dir))
+
+
+def minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return windows.minute_windows(read_raw_events(spark, tables_dir))
+
+
+# --- approximate -------------------------------------------------------------------
+
+
+def approx_daily_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_unique_users(_staged(spark, tables_dir))
+
+
+def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_latency_quantiles(_staged(spark, tables_dir))
+
+
+def approx_top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_spenders(_staged(spark, tables_dir))
+
+
+def sampled_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_cost_estimate(_staged(spark, tables_dir))
