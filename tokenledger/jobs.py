@@ -17,7 +17,10 @@ from .operators import analytics, approx, marts, messages, metering, pricing, qu
 from .sources import messages as codec
 from .sources.storage import run_dir
 from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events
-from .streaming import windows
+from .schemas import CALL_LOG_SCHEMA
+from .streaming import ingest, late, windows
+from .streaming import jobs as stream_jobs
+from .streaming.tables import read_latest
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,3 +296,90 @@ def approx_top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.sampled_cost_estimate(_staged(spark, tables_dir))
+
+
+# --- streaming -------------------------------------------------------------------
+#
+# Each job runs its stream over everything the source holds (``availableNow``),
+# waits for it to finish and returns the table it wrote.
+
+
+def _messages_path(tables_dir: str) -> str:
+    return os.path.join(tables_dir, "event_messages.parquet")
+
+
+def _decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codec.decode_events(ingest.read_message_stream(spark, _messages_path(tables_dir)))
+
+
+def _ingest(spark: SparkSession, tables_dir: str) -> ingest.IngestPaths:
+    paths = ingest.IngestPaths(run_dir(spark, "ingest"))
+    ingest.await_all(ingest.start_ingest(spark, _messages_path(tables_dir), paths, trigger=None))
+    return paths
+
+
+def stream_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(_ingest(spark, tables_dir).raw_table).select(*ingest.RAW_COLUMNS)
+
+
+def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(_ingest(spark, tables_dir).window_table).select(*windows.WINDOW_COLUMNS)
+
+
+def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late.late_rows(read_messages(spark, tables_dir))
+
+
+def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream_dedup")
+    out = os.path.join(root, "events")
+    msgs = ingest.read_message_stream(spark, _messages_path(tables_dir))
+    ingest.await_all([stream_jobs.start_dedup_events(msgs, out, os.path.join(root, "_checkpoint"), trigger=None)])
+    return spark.read.parquet(out)
+
+
+def stream_running_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "running_team_cost")
+    table = os.path.join(root, "totals")
+    q = stream_jobs.start_running_team_cost(
+        _decoded_stream(spark, tables_dir), table, os.path.join(root, "_checkpoint"), trigger=None
+    )
+    ingest.await_all([q])
+    return read_latest(spark, table, stream_jobs.RUNNING_TEAM_SCHEMA)
+
+
+def stream_hourly_cost_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "hourly_upsert")
+    table = os.path.join(root, "hourly")
+    q = stream_jobs.start_hourly_cost_upsert(
+        _decoded_stream(spark, tables_dir), table, os.path.join(root, "_checkpoint"), trigger=None
+    )
+    ingest.await_all([q])
+    return read_latest(spark, table, stream_jobs.HOURLY_UPSERT_SCHEMA)
+
+
+def stream_sliding_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "sliding_cost")
+    out = os.path.join(root, "windows")
+    q = stream_jobs.start_sliding_cost(_decoded_stream(spark, tables_dir), out, os.path.join(root, "_checkpoint"), trigger=None)
+    ingest.await_all([q])
+    return spark.read.parquet(out)
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "user_sessions")
+    out = os.path.join(root, "sessions")
+    q = stream_jobs.start_user_sessions(_decoded_stream(spark, tables_dir), out, os.path.join(root, "_checkpoint"), trigger=None)
+    ingest.await_all([q])
+    return spark.read.parquet(out)
+
+
+def stream_meter_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream_meter")
+    out = os.path.join(root, "inference_events")
+    calls = ingest.read_file_stream(spark, os.path.join(tables_dir, "call_log.parquet"), CALL_LOG_SCHEMA)
+    q = stream_jobs.start_meter_calls(
+        calls, read_prices(spark, tables_dir), out, os.path.join(root, "_checkpoint"), trigger=None
+    )
+    ingest.await_all([q])
+    return spark.read.parquet(out)

@@ -103,21 +103,25 @@ def distinct_calls(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["call_id"])
 
 
-def meter_calls(calls: DataFrame, prices: DataFrame, default_model: str = DEFAULT_MODEL) -> DataFrame:
-    """One priced, attributed event per distinct successful call with a parseable reply.
+def metered_columns(calls: DataFrame, prices: DataFrame, default_model: str = DEFAULT_MODEL) -> DataFrame:
+    """Per logged row: the unpriced event fields of a successful call with a parseable reply.
 
-    Pricing uses the billed model, exactly as named; the provider is derived from
-    the billed model name.  Nothing is trimmed or case-folded.
+    Keeps ``started_at`` so a stream can bound its deduplication state by log time.
     """
     ok = calls.where(is_success(F.col("status_code")) & parses_as_object())
-    projected = resolve_models(ok, prices, default_model).select(
+    return resolve_models(ok, prices, default_model).select(
         "call_id",
+        "started_at",
         *timing_columns(),
         *attribution_columns(),
         F.col("billed_model").alias("model"),
         *usage_columns(),
     )
-    priced = with_rates(distinct_calls(projected), prices)
+
+
+def price_metered(metered: DataFrame, prices: DataFrame) -> DataFrame:
+    """Price metered calls by their billed model, exactly as named, and derive the provider."""
+    priced = with_rates(metered, prices)
     cost = token_cost(F.col("input_tokens"), F.col("output_tokens"), F.col("input_rate"), F.col("output_rate"))
     return priced.select(
         "call_id",
@@ -135,6 +139,15 @@ def meter_calls(calls: DataFrame, prices: DataFrame, default_model: str = DEFAUL
     )
 
 
+def meter_calls(calls: DataFrame, prices: DataFrame, default_model: str = DEFAULT_MODEL) -> DataFrame:
+    """One priced, attributed event per distinct successful call with a parseable reply.
+
+    Pricing uses the billed model, exactly as named; the provider is derived from
+    the billed model name.  Nothing is trimmed or case-folded.
+    """
+    return price_metered(distinct_calls(metered_columns(calls, prices, default_model)), prices)
+
+
 def call_error_rates(calls: DataFrame) -> DataFrame:
     """Daily failure rates per team: HTTP errors and transport failures (NULL status)."""
     status = F.col("status_code")
