@@ -17,7 +17,9 @@ from .operators import analytics, approx, marts, messages, metering, pricing, qu
 from .sources import messages as codec
 from .sources.storage import run_dir
 from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events
-from .schemas import CALL_LOG_SCHEMA
+from .plans import archive, publish, refresh, upsert
+from .schemas import CALL_LOG_SCHEMA, RAW_EVENTS_SCHEMA
+from .sources import jdbc
 from .streaming import ingest, late, windows
 from .streaming import jobs as stream_jobs
 from .streaming.tables import read_latest
@@ -383,3 +385,50 @@ def stream_meter_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ingest.await_all([q])
     return spark.read.parquet(out)
+
+
+# --- storage, publishing and refresh -------------------------------------------------
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = _staged(spark, tables_dir)
+    names = publish.publish(
+        {
+            "staged": staged,
+            "daily": marts.daily_team_cost(staged),
+            "efficiency": marts.model_efficiency(staged),
+            "anomalies": marts.cost_anomalies(staged),
+        }
+    )
+    return publish.published_row_counts(spark, names)
+
+
+def hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team cost report of a refresh, or no rows when a check fails."""
+    result = refresh.hourly_refresh(read_raw_events(spark, tables_dir), run_dir(spark, "refresh"))
+    if result.report is not None:
+        return result.report
+    return spark.createDataFrame([], "team string, total_calls bigint, total_cost_usd double, avg_latency_ms double")
+
+
+def export_raw_events_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the raw events to an embedded Derby table and read them back in 8 id ranges."""
+    url = "jdbc:derby:" + os.path.join(run_dir(spark, "jdbc"), "db") + ";create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.append_jdbc(read_raw_events(spark, tables_dir), url, "inference_events", props)
+    back = jdbc.read_jdbc_ranges(spark, url, "inference_events", "id", 8, props)
+    return jdbc.cast_like(back, RAW_EVENTS_SCHEMA)
+
+
+def raw_events_archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(run_dir(spark, "archive"), "inference_events")
+    return archive.archive_by_day(read_raw_events(spark, tables_dir), path)
+
+
+def daily_mart_upsert(spark: SparkSession, tables_dir: str, increments: int = 4) -> DataFrame:
+    """Build the stored daily mart by merging the raw table in ``increments`` ascending id ranges."""
+    raw = read_raw_events(spark, tables_dir)
+    store = upsert.DailyMartStore(spark, run_dir(spark, "daily_upsert"))
+    for cut in upsert.id_cut_points(raw, increments):
+        store.merge(raw, cut)
+    return store.read().select(*marts.daily_team_cost(_staged(spark, tables_dir)).columns)
