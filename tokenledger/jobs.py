@@ -17,6 +17,7 @@ from .operators import analytics, approx, marts, messages, metering, pricing, qu
 from .sources import messages as codec
 from .sources.storage import run_dir
 from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events
+from .ml import models
 from .plans import archive, publish, refresh, upsert
 from .schemas import CALL_LOG_SCHEMA, RAW_EVENTS_SCHEMA
 from .sources import jdbc
@@ -432,3 +433,18 @@ def daily_mart_upsert(spark: SparkSession, tables_dir: str, increments: int = 4)
     for cut in upsert.id_cut_points(raw, increments):
         store.merge(raw, cut)
     return store.read().select(*marts.daily_team_cost(_staged(spark, tables_dir)).columns)
+
+
+# --- models ------------------------------------------------------------------------
+
+
+def user_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.user_usage_clusters(_staged(spark, tables_dir))
+
+
+def hourly_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.hourly_cost_forecast(_staged(spark, tables_dir))
+
+
+def cost_anomaly_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.cost_anomaly_scoring(_staged(spark, tables_dir))
