@@ -196,7 +196,7 @@ def model_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = read_call_log(spark, tables_dir)
     ok = calls.where(metering.is_success(F.col("status_code")) & metering.parses_as_object())
-    return metering.distinct_calls(ok.select("call_id", *metering.usage_columns()))
+    return metering.distinct_calls(metering.with_parsed_bodies(ok).select("call_id", *metering.usage_columns()))
 
 
 def call_timing(spark: SparkSession, tables_dir: str) -> DataFrame:

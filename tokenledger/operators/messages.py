@@ -10,9 +10,9 @@ from ..schemas import EVENT_FIELDS
 from ..sources.messages import (
     RAW_TYPES_SCHEMA,
     decode_events,
-    decoded_fields,
     is_json_object,
     message_text,
+    with_decoded_fields,
 )
 
 #: Delay buckets in milliseconds, upper bounds inclusive; 'early' is a negative delay.
@@ -55,8 +55,8 @@ def schema_violation_counts(messages: DataFrame) -> DataFrame:
     text = message_text("value")
     keys = F.json_object_keys(text)
     raw_types = F.from_json(text, RAW_TYPES_SCHEMA)
-    objs = messages.where(is_json_object(text)).select(
-        keys.alias("_keys"), raw_types.alias("_raw"), *decoded_fields(text)
+    objs = with_decoded_fields(
+        messages.where(is_json_object(text)), text, [keys.alias("_keys"), raw_types.alias("_raw")]
     )
     aggs = []
     for f in EVENT_FIELDS:
@@ -89,12 +89,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     'no_event_time' when ``event_ts`` decodes to NULL, else NULL (a good message).
     """
     text = message_text("value")
-    decoded = messages.select(
-        "msg_partition",
-        "msg_offset",
-        text.alias("value_text"),
-        is_json_object(text).alias("_is_object"),
-        *decoded_fields(text),
+    decoded = with_decoded_fields(
+        messages,
+        text,
+        ["msg_partition", "msg_offset", text.alias("value_text"), is_json_object(text).alias("_is_object")],
     )
     reason = (
         F.when(~F.col("_is_object"), F.lit("not_json_object"))

@@ -45,9 +45,20 @@ def attribute_calls(calls: DataFrame) -> DataFrame:
     return calls.select("call_id", *attribution_columns())
 
 
-def requested_model(request_body="request_body"):
+def with_parsed_bodies(calls: DataFrame) -> DataFrame:
+    """Parse request and response bodies once each, into ``_request`` and ``_response``.
+
+    Later columns read fields from these structs, so a body is never parsed
+    again per extracted field.
+    """
+    return calls.withColumn("_request", F.from_json(F.col("request_body"), REQUEST_SCHEMA)).withColumn(
+        "_response", F.from_json(F.col("response_body"), RESPONSE_SCHEMA)
+    )
+
+
+def requested_model():
     """The request's top-level ``model`` when it is a JSON string, else NULL."""
-    v = F.from_json(F.col(request_body), REQUEST_SCHEMA).getField("model")
+    v = F.col("_request").getField("model")
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), v.cast("string"))
 
 
@@ -59,7 +70,8 @@ def resolve_models(calls: DataFrame, prices: DataFrame, default_model: str = DEF
     validation.
     """
     listed = checked_prices(prices).select(F.col("model").alias("_listed_model"))
-    with_req = calls.withColumn("requested_model", requested_model())
+    parsed = calls if "_request" in calls.columns else with_parsed_bodies(calls)
+    with_req = parsed.withColumn("requested_model", requested_model())
     joined = with_req.join(listed, F.col("requested_model") == F.col("_listed_model"), "left")
     resolved = F.when(F.col("_listed_model").isNotNull(), F.col("requested_model")).otherwise(
         F.lit(default_model)
@@ -73,9 +85,12 @@ def resolve_models(calls: DataFrame, prices: DataFrame, default_model: str = DEF
     )
 
 
-def usage_columns(response_body="response_body"):
-    """Token counts (0 when absent or null) and the reply id ('' when absent or not a string)."""
-    parsed = F.from_json(F.col(response_body), RESPONSE_SCHEMA)
+def usage_columns():
+    """Token counts (0 when absent or null) and the reply id ('' when absent or not a string).
+
+    Reads the ``_response`` struct added by :func:`with_parsed_bodies`.
+    """
+    parsed = F.col("_response")
     usage = parsed.getField("usage")
     rid = parsed.getField("id")
     return [
@@ -108,7 +123,7 @@ def metered_columns(calls: DataFrame, prices: DataFrame, default_model: str = DE
 
     Keeps ``started_at`` so a stream can bound its deduplication state by log time.
     """
-    ok = calls.where(is_success(F.col("status_code")) & parses_as_object())
+    ok = with_parsed_bodies(calls.where(is_success(F.col("status_code")) & parses_as_object()))
     return resolve_models(ok, prices, default_model).select(
         "call_id",
         "started_at",

@@ -49,10 +49,26 @@ def _typed_field(parsed: Column, name: str) -> Column:
     return v
 
 
-def decoded_fields(text: Column) -> list[Column]:
-    """The eleven typed event fields of a message text, in message order."""
-    parsed = F.from_json(text, WIRE_SCHEMA)
-    return [_typed_field(parsed, f).alias(f) for f in EVENT_FIELDS]
+def parse_wire(text: Column) -> Column:
+    """The message text parsed once into the wire struct."""
+    return F.from_json(text, WIRE_SCHEMA)
+
+
+def typed_fields(parsed: str = "_wire") -> list[Column]:
+    """The eleven typed event fields from a parsed wire-struct column, in message order."""
+    return [_typed_field(F.col(parsed), f).alias(f) for f in EVENT_FIELDS]
+
+
+def with_decoded_fields(df: DataFrame, text: Column, keep: Sequence[str | Column]) -> DataFrame:
+    """``keep`` columns plus the eleven typed fields of ``text``.
+
+    The text is parsed in its own projection and the fields are read from the
+    parsed struct, so each message is parsed exactly once however many fields
+    are extracted.
+    """
+    parsed = df.select(*keep, parse_wire(text).alias("_wire"))
+    kept = [F.col(c) for c in parsed.columns if c != "_wire"]
+    return parsed.select(*kept, *typed_fields("_wire"))
 
 
 def decode_events(messages: DataFrame, keep: Sequence[str] = ("msg_partition", "msg_offset")) -> DataFrame:
@@ -61,7 +77,7 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = ("msg_partition", "
     ``event_at`` is ``event_ts div 1000`` as whole UTC seconds.  Works on batch
     and streaming DataFrames alike; each message yields exactly one row.
     """
-    fields = messages.select(*keep, *decoded_fields(message_text("value")))
+    fields = with_decoded_fields(messages, message_text("value"), keep)
     return fields.withColumn("event_at", F.timestamp_seconds(event_seconds("event_ts")))
 
 

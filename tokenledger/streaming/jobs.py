@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.metering import metered_columns, price_metered
 from ..schemas import EVENT_FIELDS
-from ..sources.messages import decoded_fields, is_json_object, message_text
+from ..sources.messages import is_json_object, message_text, with_decoded_fields
 from ..functions.columns import SECONDS_PER_HOUR, event_seconds
 from .ingest import LATENESS, TRIGGER_INTERVAL, with_trigger
 from .tables import add_rows, replace_rows, versioned_sink
@@ -51,8 +51,8 @@ def start_dedup_events(
     it is bounded however long the stream runs.
     """
     text = message_text("value")
-    decoded = messages.select(
-        F.sha2(F.col("value"), 256).alias("_key"), is_json_object(text).alias("_obj"), *decoded_fields(text)
+    decoded = with_decoded_fields(
+        messages, text, [F.sha2(F.col("value"), 256).alias("_key"), is_json_object(text).alias("_obj")]
     ).withColumn("event_at", F.timestamp_seconds(event_seconds("event_ts")))
     kept = decoded.where(F.col("_obj") & F.col("event_ts").isNotNull())
     deduped = kept.withWatermark("event_at", horizon).dropDuplicatesWithinWatermark(["_key"])
