@@ -124,8 +124,7 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_raw_events(spark, tables_dir)
-    staged = staging.stage_events(raw)
-    return quality.quality_verdicts(raw, staged, marts.daily_team_cost(staged))
+    return quality.fused_quality_verdicts(raw, marts.daily_team_cost(staging.stage_events(raw)))
 
 
 def duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +425,7 @@ def raw_events_archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
     return archive.archive_by_day(read_raw_events(spark, tables_dir), path)
 
 
-def daily_mart_upsert(spark: SparkSession, tables_dir: str, increments: int = 4) -> DataFrame:
+def daily_mart_upsert(spark: SparkSession, tables_dir: str, increments: int = 3) -> DataFrame:
     """Build the stored daily mart by merging the raw table in ``increments`` ascending id ranges."""
     raw = read_raw_events(spark, tables_dir)
     store = upsert.DailyMartStore(spark, run_dir(spark, "daily_upsert"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day_date, usd_sum
+from ..sources.storage import materialize
 from .marts import hourly_cost
 
 #: Vendors that get their own column in the team pivot, in column order.
@@ -179,11 +180,12 @@ def user_activity_sessions(staged: DataFrame, gap_minutes: int = 30) -> DataFram
     Built for skew: events are first aggregated per (user, second, feature), so a
     window partition over (user, UTC day) holds at most one day's seconds.  The
     gap across midnight is resolved on a per-(user, day) summary whose windows
-    hold one row per active day.  The final grouping by session aggregates
+    hold one row per active day.  The per-second table feeds both the detail and
+    the summary branch, so it is materialised once in the checkpoint folder.  The final grouping by session aggregates
     partially, so even a session spanning weeks costs one row per task.
     """
     gap = gap_minutes * 60
-    per_second = (
+    per_second = materialize(
         staged.where(F.col("user_id").isNotNull())
         .groupBy("user_id", F.unix_seconds("event_at").alias("sec"), "feature")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("cost_usd").alias("_cost"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import normalize_dimension
 from ..schemas import EVENT_FIELDS
 from .marts import daily_team_cost, hourly_cost, model_efficiency
 
@@ -136,6 +137,87 @@ def quality_verdicts(raw: DataFrame, staged: DataFrame, daily: DataFrame) -> Dat
     )
 
 
+def fused_quality_verdicts(raw: DataFrame, daily: DataFrame) -> DataFrame:
+    """The twelve checks with the raw and staging checks fused into two passes over the raw table.
+
+    Staging is a filter and projection of the raw table, so its not-null checks
+    are conditional counts over the same scan as the raw ones, and both id
+    uniqueness checks share one shuffle on id: a staged id repeats when it
+    repeats among timed raw rows.  Gives the same verdicts as
+    :func:`quality_verdicts` over ``stage_events(raw)``.
+    """
+    timed = F.col("event_ts").isNotNull()
+    proj = raw.select("id", "event_ts", "team", "cost_usd", "model")
+    staged_team = normalize_dimension("team")
+    staged_model = normalize_dimension("model")
+    counts = proj.agg(
+        F.count_if(F.col("id").isNull()).alias("r_id"),
+        F.count_if(F.col("team").isNull()).alias("r_team"),
+        F.count_if(F.col("cost_usd").isNull()).alias("r_cost"),
+        F.count_if(timed & F.col("id").isNull()).alias("s_id"),
+        F.count_if(timed & staged_team.isNull()).alias("s_team"),
+        F.count_if(F.lit(False)).alias("s_cost"),
+        F.count_if(timed & staged_model.isNull()).alias("s_model"),
+    )
+    not_null = [
+        ("inference_events", "id", "r_id"),
+        ("inference_events", "team", "r_team"),
+        ("inference_events", "cost_usd", "r_cost"),
+        ("stg_inference_events", "id", "s_id"),
+        ("stg_inference_events", "team", "s_team"),
+        ("stg_inference_events", "cost_usd", "s_cost"),
+        ("stg_inference_events", "model", "s_model"),
+    ]
+    nn = counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(rel).alias("relation"),
+                        F.lit("not_null").alias("test"),
+                        F.lit(col).alias("column_name"),
+                        F.col(alias).alias("failures"),
+                    )
+                    for rel, col, alias in not_null
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+    per_id = (
+        raw.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(timed).alias("n_timed"))
+    )
+    repeats = per_id.agg(
+        F.count_if(F.col("n") > 1).alias("raw_repeats"), F.count_if(F.col("n_timed") > 1).alias("staged_repeats")
+    ).select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit("inference_events").alias("relation"),
+                    F.lit("unique").alias("test"),
+                    F.lit("id").alias("column_name"),
+                    F.col("raw_repeats").alias("failures"),
+                ),
+                F.struct(
+                    F.lit("stg_inference_events").alias("relation"),
+                    F.lit("unique").alias("test"),
+                    F.lit("id").alias("column_name"),
+                    F.col("staged_repeats").alias("failures"),
+                ),
+            )
+        ).alias("r")
+    ).select("r.*")
+    daily_part = run_checks(
+        {"fct_cost_by_team_daily": daily}, [c for c in DEFAULT_CHECKS if c.relation == "fct_cost_by_team_daily"]
+    ).select("relation", "test", "column_name", "failures")
+    verdicts = nn.unionByName(repeats).unionByName(daily_part)
+    failed = F.col("failures") != 0
+    return verdicts.select(
+        "relation", "test", "column_name", "failures", failed.alias("should_warn"), failed.alias("should_error")
+    )
+
+
 def duplicate_requests(raw: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Groups of raw rows equal in every column but the surrogate id (sink replays).
 

@@ -51,7 +51,7 @@ def hourly_refresh(
     result.published = publish(
         {"staged": staged, "daily": daily, "efficiency": efficiency, "anomalies": anomalies}
     )
-    result.verdicts = quality.quality_verdicts(raw, staged, daily).collect()
+    result.verdicts = quality.fused_quality_verdicts(raw, daily).collect()
     result.passed = all(v.failures == 0 for v in result.verdicts)
     if result.passed:
         result.alerts = reports.recent_anomalies(anomalies, as_of, lookback)

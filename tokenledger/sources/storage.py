@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so reruns never collide."""
     return os.path.join(shared_dir(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a reader of it.
+
+    Used where one intermediate feeds several branches of a plan: it is computed
+    once, and its lineage is cut, so a lost executor re-reads it instead of
+    recomputing it from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
