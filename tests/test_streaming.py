@@ -130,3 +130,15 @@ def test_stream_metering_equals_batch(spark, small_dir):
     batch = {tuple(r) for r in jobs.meter_call_log(spark, small_dir).collect()}
     stream = {tuple(r) for r in jobs.stream_meter_calls(spark, small_dir).select(*jobs.meter_call_log(spark, small_dir).columns).collect()}
     assert stream == batch
+
+
+def test_session_starts_anew_exactly_at_session_end(spark):
+    root = tempfile.mkdtemp(prefix="sess-")
+    src = os.path.join(root, "src")
+    _write_batches(spark, src, [[_msg(0, 0), _msg(1, 300), _msg(2, 900), _msg(3, 1499), _msg(4, 5000)]])
+    decoded = ingest.decode_events(ingest.read_message_stream(spark, src))
+    out = os.path.join(root, "sessions")
+    ingest.await_all([stream_jobs.start_user_sessions(decoded, out, os.path.join(root, "ck"), trigger=None)])
+    got = sorted((r.session_start.timestamp() - BASE_S, r.session_end.timestamp() - BASE_S, r.calls)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [(0, 900, 2), (900, 2099, 2)]

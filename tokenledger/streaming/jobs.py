@@ -115,11 +115,11 @@ def start_user_sessions(
     path: str,
     checkpoint: str,
     trigger: str | None = TRIGGER_INTERVAL,
-    gap: str = "10 minutes",
+    gap_seconds: int = 600,
     lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Sessions per raw user with an inactivity gap, emitted once the watermark passes their end."""
-    sessions = user_sessions(decoded.withWatermark("event_at", lateness), gap)
+    sessions = user_sessions(decoded.withWatermark("event_at", lateness), gap_seconds)
     return _file_sink(sessions, path, checkpoint, trigger)
 
 
