@@ -31,27 +31,57 @@ STAGED_COLUMNS = (
 )
 
 
+def drop_untimed(df: DataFrame) -> DataFrame:
+    """Keep rows with an event time; the only rows staging removes."""
+    return df.where(F.col("event_ts").isNotNull())
+
+
+def with_event_at(df: DataFrame) -> DataFrame:
+    """Add ``event_at``: ``event_ts div 1000`` as whole UTC seconds (milliseconds dropped)."""
+    return df.withColumn("event_at", F.timestamp_seconds(event_seconds("event_ts")))
+
+
+def normalize_dimensions(df: DataFrame) -> DataFrame:
+    """Trim spaces from and lower-case the five attribution dimensions; NULL stays NULL."""
+    return df.withColumns({d: normalize_dimension(d) for d in DIMENSIONS})
+
+
+def fill_measures(df: DataFrame) -> DataFrame:
+    """Replace NULL token counts, cost and latency with 0 (NaN is kept, unlike ``fillna``)."""
+    return df.withColumns(
+        {
+            "input_tokens": F.coalesce(F.col("input_tokens"), F.lit(0)),
+            "output_tokens": F.coalesce(F.col("output_tokens"), F.lit(0)),
+            "cost_usd": F.coalesce(F.col("cost_usd"), F.lit(0.0)),
+            "latency_ms": F.coalesce(F.col("latency_ms"), F.lit(0.0)),
+        }
+    )
+
+
+def with_time_buckets(df: DataFrame) -> DataFrame:
+    """Add ``event_hour`` and ``event_date``: the UTC hour and midnight of ``event_at``."""
+    secs = F.unix_seconds("event_at")
+    return df.withColumns(
+        {"event_hour": epoch_seconds_to_hour(secs), "event_date": epoch_seconds_to_day(secs)}
+    )
+
+
 def stage_events(raw: DataFrame) -> DataFrame:
     """Clean raw events: keep timed rows, fold dimension case and padding, zero-fill measures.
 
     ``event_at`` is ``event_ts div 1000`` as whole UTC seconds; ``event_hour`` and
     ``event_date`` are its UTC hour and midnight.  Dimensions lose leading and
     trailing spaces (tabs stay) and are lower-cased; a NULL token count, cost or
-    latency becomes 0.  Rows are not deduplicated.  The whole view is one filter
-    and one projection, so it fuses into the scan's code-generated stage.
+    latency becomes 0.  Rows are not deduplicated.  The steps collapse into one
+    filter and one projection, which fuse into the scan's code-generated stage.
     """
-    secs = event_seconds("event_ts")
-    return raw.where(F.col("event_ts").isNotNull()).select(
-        F.col("id"),
-        F.timestamp_seconds(secs).alias("event_at"),
-        *[normalize_dimension(d).alias(d) for d in DIMENSIONS],
-        F.coalesce(F.col("input_tokens"), F.lit(0)).alias("input_tokens"),
-        F.coalesce(F.col("output_tokens"), F.lit(0)).alias("output_tokens"),
-        F.coalesce(F.col("cost_usd"), F.lit(0.0)).alias("cost_usd"),
-        F.coalesce(F.col("latency_ms"), F.lit(0.0)).alias("latency_ms"),
-        F.col("request_id"),
-        epoch_seconds_to_hour(secs).alias("event_hour"),
-        epoch_seconds_to_day(secs).alias("event_date"),
+    return (
+        raw.transform(drop_untimed)
+        .transform(with_event_at)
+        .transform(normalize_dimensions)
+        .transform(fill_measures)
+        .transform(with_time_buckets)
+        .select(*STAGED_COLUMNS)
     )
 
 
