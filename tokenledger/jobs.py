@@ -107,6 +107,10 @@ def provider_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.provider_classification(read_raw_events(spark, tables_dir))
 
 
+def fallback_repricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.fallback_repricing(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
+
+
 def unpriced_model_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.unpriced_model_spend(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
 
@@ -245,6 +249,10 @@ def daily_cost_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.daily_cost_change(_staged(spark, tables_dir))
 
 
+def weekly_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weekly_team_cost(_staged(spark, tables_dir))
+
+
 def month_to_date_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.month_to_date_spend(_staged(spark, tables_dir))
 

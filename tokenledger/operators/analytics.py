@@ -109,6 +109,32 @@ def daily_cost_change(staged: DataFrame) -> DataFrame:
     )
 
 
+def weekly_team_cost(staged: DataFrame) -> DataFrame:
+    """Spend per team and ISO week (Monday 00:00 UTC), with week-over-week change.
+
+    ``prev_week_cost_usd`` is the team's spend in the calendar week before, 0 when
+    it made no calls that week and NULL for its first active week.  The window
+    partitions hold one row per active week of a team.
+    """
+    days = F.floor(F.unix_seconds("event_at") / SECONDS_PER_DAY)
+    monday = (days - F.pmod(days + 3, F.lit(7))) * SECONDS_PER_DAY
+    weekly = staged.groupBy("team", F.timestamp_seconds(monday).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("calls"), usd_sum("cost_usd").alias("cost_usd")
+    )
+    order = Window.partitionBy("team").orderBy("week_start")
+    prev_week = F.lag("week_start").over(order)
+    prev_cost = F.lag("cost_usd").over(order)
+    adjacent = F.unix_seconds("week_start") - F.unix_seconds(prev_week) == 7 * SECONDS_PER_DAY
+    prev = F.when(prev_week.isNull(), F.lit(None)).when(adjacent, prev_cost).otherwise(F.lit(0.0))
+    return weekly.withColumn("prev_week_cost_usd", prev).withColumn(
+        "change_pct",
+        F.when(
+            F.col("prev_week_cost_usd") != 0,
+            (F.col("cost_usd") - F.col("prev_week_cost_usd")) / F.col("prev_week_cost_usd") * 100,
+        ),
+    )
+
+
 def month_to_date_spend(staged: DataFrame) -> DataFrame:
     """Running month-to-date spend per team for each active day (UTC months)."""
     daily = staged.groupBy("team", "event_date").agg(usd_sum("cost_usd").alias("day_cost_usd"))

@@ -173,3 +173,61 @@ def unpriced_model_spend(raw: DataFrame, prices: DataFrame) -> DataFrame:
         "calls",
         "cost_usd",
     )
+
+
+#: A dated alias ends in an ISO date, e.g. ``-2026-01-15``; the canonical name drops it.
+DATED_ALIAS_SUFFIX = r"-[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def canonical_model(model) -> Column:
+    """Lower-case, trimmed model name without a trailing dated-alias suffix."""
+    return F.regexp_replace(normalize_dimension(model), DATED_ALIAS_SUFFIX, "")
+
+
+def fallback_repricing(raw: DataFrame, prices: DataFrame) -> DataFrame:
+    """What calls billed at fallback rates would cost at their canonical model's rates.
+
+    For each raw model missing from the price list: its canonical name (case,
+    padding and a dated suffix removed), whether the list has that name, the
+    calls, the recorded cost, the exact fallback price of the tokens and the exact
+    price at the canonical model's rates (NULL when the canonical name is unlisted
+    too).  Only rows with both token counts are priced.
+    """
+    listed = checked_prices(prices)
+    unlisted = raw.where(F.col("model").isNotNull()).join(
+        listed.select(F.col("model").alias("_listed")), F.col("model") == F.col("_listed"), "left_anti"
+    )
+    canon = listed.select(
+        F.col("model").alias("_canon"), F.col("input_rate").alias("_cin"), F.col("output_rate").alias("_cout")
+    )
+    with_canon = unlisted.withColumn("canonical_model", canonical_model("model")).join(
+        canon, F.col("canonical_model") == F.col("_canon"), "left"
+    )
+    priced = F.col("input_tokens").isNotNull() & F.col("output_tokens").isNotNull()
+    fallback = token_cost(
+        F.col("input_tokens"),
+        F.col("output_tokens"),
+        F.lit(FALLBACK_INPUT_RATE).cast(RATE_TYPE),
+        F.lit(FALLBACK_OUTPUT_RATE).cast(RATE_TYPE),
+    )
+    at_canonical = token_cost(F.col("input_tokens"), F.col("output_tokens"), F.col("_cin"), F.col("_cout"))
+    agg = with_canon.groupBy("model", "canonical_model").agg(
+        F.max(F.col("_canon").isNotNull()).alias("canonical_listed"),
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(priced).alias("priced_calls"),
+        F.coalesce(F.sum("cost_usd"), F.lit(0.0)).alias("recorded_cost_usd"),
+        F.sum(F.when(priced, fallback)).alias("_fallback"),
+        F.sum(F.when(priced, at_canonical)).alias("_canonical"),
+    )
+    return agg.select(
+        "model",
+        "canonical_model",
+        "canonical_listed",
+        "calls",
+        "priced_calls",
+        "recorded_cost_usd",
+        F.coalesce(F.col("_fallback"), F.lit(0)).cast("double").alias("fallback_cost_usd"),
+        F.when(F.col("canonical_listed"), F.coalesce(F.col("_canonical"), F.lit(0))).cast("double").alias(
+            "canonical_cost_usd"
+        ),
+    )
