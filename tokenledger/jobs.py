@@ -439,7 +439,7 @@ def daily_mart_upsert(spark: SparkSession, tables_dir: str, increments: int = 3)
     store = upsert.DailyMartStore(spark, run_dir(spark, "daily_upsert"))
     for cut in upsert.id_cut_points(raw, increments):
         store.merge(raw, cut)
-    return store.read().select(*marts.daily_team_cost(_staged(spark, tables_dir)).columns)
+    return store.read().select(*marts.daily_team_cost(_staged(spark, tables_dir), ordered=False).columns)
 
 
 # --- models ------------------------------------------------------------------------

@@ -8,8 +8,6 @@ still yields small window partitions.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -293,54 +291,67 @@ def trailing_cost_anomalies(staged: DataFrame, k: float = 2.0, history_hours: in
     return out.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))
 
 
-SIGMA_CLIP_SCHEMA = (
-    "team string, model string, kept_hours long, removed_hours long, rounds int, "
-    "clipped_avg double, clipped_stddev double"
-)
-
-
-def _sigma_clip_group(k: float):
-    def clip(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf["hourly_cost_usd"].to_numpy(dtype=float)
-        kept = np.ones(len(x), dtype=bool)
-        rounds = 0
-        while True:
-            rounds += 1
-            v = x[kept]
-            m = float(v.mean())
-            s = float(v.std(ddof=1)) if len(v) > 1 else float("nan")
-            remove = kept & (x > m + k * s) if len(v) > 1 and s > 0 else np.zeros(len(x), dtype=bool)
-            if not remove.any():
-                break
-            kept &= ~remove
-        return pd.DataFrame(
-            {
-                "team": [pdf["team"].iloc[0]],
-                "model": [pdf["model"].iloc[0]],
-                "kept_hours": [int(kept.sum())],
-                "removed_hours": [int((~kept).sum())],
-                "rounds": [rounds],
-                "clipped_avg": [m],
-                "clipped_stddev": [None if np.isnan(s) else s],
-            }
-        )
+def _welford(xs: str) -> str:
+    """One-pass count, mean and sum of squared deviations of an array (numerically stable)."""
+    return (
+        f"aggregate({xs}, named_struct('n', 0L, 'mean', 0D, 'm2', 0D), "
+        "(a, x) -> named_struct('n', a.n + 1, 'mean', a.mean + (x - a.mean) / (a.n + 1), "
+        "'m2', a.m2 + (x - a.mean) * (x - (a.mean + (x - a.mean) / (a.n + 1)))))"
+    )
+
 
-    return clip
+def _clip_passes(k: float) -> str:
+    """Iterate clipping passes over the sorted array ``xs``; the state is how many values are kept.
+
+    Each pass folds the kept prefix once (Welford) and binds the result with a
+    one-element ``transform``, so the removal test reads it instead of
+    recomputing it: a pass costs one scan of the kept values.
+    """
+    kept = "slice(xs, 1, st.kept)"
+    new_kept = (
+        f"CASE WHEN w.n > 1 AND w.m2 > 0 "
+        f"THEN size(filter({kept}, x -> NOT (x > w.mean + {k} * sqrt(w.m2 / (w.n - 1))))) ELSE st.kept END"
+    )
+    step = (
+        f"element_at(transform(array({_welford(kept)}), w -> "
+        f"named_struct('kept', {new_kept}, 'prev', st.kept, 'rounds', st.rounds + 1)), 1)"
+    )
+    return (
+        "aggregate(sequence(0, size(xs)), named_struct('kept', size(xs), 'prev', -1, 'rounds', 0), "
+        f"(st, i) -> CASE WHEN st.prev = st.kept THEN st ELSE {step} END)"
+    )
 
 
 def sigma_clipped_baseline(staged: DataFrame, k: float = 3.0) -> DataFrame:
     """Robust hourly cost baseline per team and model by iterative k-sigma clipping.
 
-    Each pass recomputes mean and sample standard deviation of the kept hours and
-    removes hours above mean + k x stddev, until a pass removes nothing.  The
-    iteration runs per pair in ``applyInPandas``; a group holds one row per active
-    hour of one pair, so its size is bounded by the length of history.
+    Each pass recomputes the mean and sample standard deviation of the kept hours
+    and removes hours above mean + k x stddev, until a pass removes nothing.
+    Only the highest costs are ever removed, so the kept hours are always the
+    cheapest ones and the iteration's state is just how many sorted costs are
+    kept.  The passes run JVM-side as higher-order functions over the pair's
+    sorted hourly costs; a pair holds one value per active hour, so the array is
+    bounded by the length of history, not by traffic.
     """
     hourly = hourly_cost(staged).where(F.col("team").isNotNull() & F.col("model").isNotNull())
-    return (
-        hourly.select("team", "model", "hourly_cost_usd")
-        .groupBy("team", "model")
-        .applyInPandas(_sigma_clip_group(k), SIGMA_CLIP_SCHEMA)
+    arrays = hourly.groupBy("team", "model").agg(F.sort_array(F.collect_list("hourly_cost_usd")).alias("xs"))
+    state = arrays.select("team", "model", "xs", F.expr(_clip_passes(k)).alias("st"))
+    final = state.select(
+        "team",
+        "model",
+        F.col("st.kept").cast("long").alias("kept_hours"),
+        (F.size("xs") - F.col("st.kept")).cast("long").alias("removed_hours"),
+        F.col("st.rounds").cast("int").alias("rounds"),
+        F.expr(_welford("slice(xs, 1, st.kept)")).alias("w"),
+    )
+    return final.select(
+        "team",
+        "model",
+        "kept_hours",
+        "removed_hours",
+        "rounds",
+        F.col("w.mean").alias("clipped_avg"),
+        F.when(F.col("w.n") > 1, F.sqrt(F.col("w.m2") / (F.col("w.n") - 1))).alias("clipped_stddev"),
     )
 
 

@@ -18,7 +18,9 @@ FAST_MS = 500
 SLOW_MS = 2000
 
 
-def daily_team_cost(staged: DataFrame, fast_ms: float = FAST_MS, slow_ms: float = SLOW_MS) -> DataFrame:
+def daily_team_cost(
+    staged: DataFrame, fast_ms: float = FAST_MS, slow_ms: float = SLOW_MS, ordered: bool = True
+) -> DataFrame:
     """Daily spend mart per event_date, team, model and provider.
 
     Latency statistics use staged latencies, where a missing latency is 0 and so
@@ -61,18 +63,20 @@ def daily_team_cost(staged: DataFrame, fast_ms: float = FAST_MS, slow_ms: float
             "fast_response_cost_usd",
             "slow_response_cost_usd",
         )
-        .orderBy(F.desc_nulls_first("event_date"), F.desc_nulls_first("total_cost_usd"))
     )
+    if not ordered:
+        return mart
+    return mart.orderBy(F.desc_nulls_first("event_date"), F.desc_nulls_first("total_cost_usd"))
 
 
-def model_efficiency(staged: DataFrame) -> DataFrame:
+def model_efficiency(staged: DataFrame, ordered: bool = True) -> DataFrame:
     """Totals, cost per 1,000 output tokens, throughput and adoption per model and provider.
 
     ``cost_per_1k_output_tokens`` includes input cost in its numerator;
     ``tokens_per_second`` is a ratio of means.  Both round half away from zero and
     are NULL for a zero divisor.  Ordered by cost per 1,000 tokens, NULLs last.
     """
-    agg = staged.groupBy("model", "provider").agg(
+    grouped = staged.groupBy("model", "provider").agg(
         F.count(F.lit(1)).alias("total_calls"),
         usd_sum("cost_usd").alias("total_cost_usd"),
         F.avg("latency_ms").alias("avg_latency_ms"),
@@ -80,7 +84,7 @@ def model_efficiency(staged: DataFrame) -> DataFrame:
         F.avg("output_tokens").alias("_avg_output_tokens"),
         F.count_distinct("team").alias("teams_using_model"),
     )
-    return agg.select(
+    agg = grouped.select(
         "model",
         "provider",
         "total_calls",
@@ -95,7 +99,8 @@ def model_efficiency(staged: DataFrame) -> DataFrame:
             "tokens_per_second"
         ),
         "teams_using_model",
-    ).orderBy(F.asc_nulls_last("cost_per_1k_output_tokens"))
+    )
+    return agg if not ordered else agg.orderBy(F.asc_nulls_last("cost_per_1k_output_tokens"))
 
 
 def hourly_cost(staged: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def flag_anomalies(df: DataFrame, k: float = 2.0) -> DataFrame:
     )
 
 
-def cost_anomalies(staged: DataFrame, k: float = 2.0) -> DataFrame:
+def cost_anomalies(staged: DataFrame, k: float = 2.0, ordered: bool = True) -> DataFrame:
     """Each active team-model hour against its all-history baseline.
 
     Equivalent to joining hourly cost to its baseline on (team, model), which
@@ -145,9 +150,10 @@ def cost_anomalies(staged: DataFrame, k: float = 2.0) -> DataFrame:
         F.avg("hourly_cost_usd").over(pair).alias("avg_hourly_cost"),
         F.stddev_samp("hourly_cost_usd").over(pair).alias("stddev_hourly_cost"),
     )
-    return flag_anomalies(with_base, k).orderBy(
-        F.desc_nulls_first("event_hour"), F.desc_nulls_first("cost_ratio")
-    )
+    flagged = flag_anomalies(with_base, k)
+    if not ordered:
+        return flagged
+    return flagged.orderBy(F.desc_nulls_first("event_hour"), F.desc_nulls_first("cost_ratio"))
 
 
 def latency_band_cost(staged: DataFrame, fast_ms: float = FAST_MS, slow_ms: float = SLOW_MS) -> DataFrame:

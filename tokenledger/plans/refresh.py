@@ -44,9 +44,9 @@ def hourly_refresh(
 ) -> RefreshResult:
     """Run one refresh.  A failing check withholds alerts and report; the marts stay published."""
     staged = staging.stage_events(raw)
-    daily = _stored(marts.daily_team_cost(staged), work_dir, "fct_cost_by_team_daily")
-    efficiency = _stored(marts.model_efficiency(staged), work_dir, "fct_model_efficiency")
-    anomalies = _stored(marts.cost_anomalies(staged), work_dir, "fct_cost_anomalies")
+    daily = _stored(marts.daily_team_cost(staged, ordered=False), work_dir, "fct_cost_by_team_daily")
+    efficiency = _stored(marts.model_efficiency(staged, ordered=False), work_dir, "fct_model_efficiency")
+    anomalies = _stored(marts.cost_anomalies(staged, ordered=False), work_dir, "fct_cost_anomalies")
     result = RefreshResult()
     result.published = publish(
         {"staged": staged, "daily": daily, "efficiency": efficiency, "anomalies": anomalies}

@@ -3,7 +3,10 @@
 Increments are ranges of the raw table's ascending ``id``.  Distinct counts make
 the mart non-additive, so an increment does not add to stored rows; instead the
 days it touches are recomputed from every raw row seen so far and their
-partitions are overwritten.  The last merged id is recorded only after the data
+partitions are overwritten.  The touched days are a semi-join, not a list
+collected to the driver, and dynamic partition overwrite replaces exactly the
+days present in the recomputed output.  A day of the aggregated mart is small,
+so each day is written as one file.  The last merged id is recorded only after the data
 is committed; a rerun after a stop recomputes the same days from the same rows,
 so no row is ever counted twice and no group is duplicated or deleted.
 """
@@ -18,6 +21,12 @@ from pyspark.sql import functions as F
 from ..operators import marts, staging
 
 STATE_SCHEMA = "last_id bigint"
+DAILY_SCHEMA = (
+    "event_date timestamp, team string, model string, provider string, call_count bigint, "
+    "total_cost_usd double, avg_cost_per_call double, total_input_tokens bigint, total_output_tokens bigint, "
+    "avg_latency_ms double, min_latency_ms double, max_latency_ms double, unique_users bigint, "
+    "unique_features bigint, fast_response_cost_usd double, slow_response_cost_usd double"
+)
 
 
 class DailyMartStore:
@@ -43,23 +52,27 @@ class DailyMartStore:
         last = self.last_merged_id()
         seen = raw.where(F.col("id") <= upto_id)
         new = seen if last is None else seen.where(F.col("id") > last)
-        touched = [
-            r["event_date"]
-            for r in staging.stage_events(new).select("event_date").distinct().collect()
-        ]
-        if touched:
-            staged = staging.stage_events(seen).where(F.col("event_date").isin(touched))
-            daily = marts.daily_team_cost(staged).withColumn("day", F.date_format("event_date", "yyyy-MM-dd"))
-            (
-                daily.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(self.table)
-            )
+        # One row per UTC day the increment touches: bounded by its calendar span.
+        touched = F.broadcast(staging.stage_events(new).select("event_date").distinct())
+        staged = staging.stage_events(seen).join(touched, "event_date", "left_semi")
+        daily = marts.daily_team_cost(staged, ordered=False).withColumn(
+            "day", F.date_format("event_date", "yyyy-MM-dd")
+        )
+        (
+            daily.repartition("day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(self.table)
+        )
         self._record(upto_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.table).drop("day")
+        """The stored mart; an empty mart before the first merge that touched a day."""
+        try:
+            return self.spark.read.parquet(self.table).drop("day")
+        except Exception:
+            return self.spark.createDataFrame([], DAILY_SCHEMA)
 
 
 def id_cut_points(raw: DataFrame, increments: int) -> list[int]:
