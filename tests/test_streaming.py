@@ -108,7 +108,7 @@ def test_running_totals_and_hourly_upsert_survive_restarts(spark):
     totals = {r.team: r.calls for r in read_latest(spark, totals_root, stream_jobs.RUNNING_TEAM_SCHEMA).collect()}
     assert totals == {"a": 3, "b": 1}
     hourly = {(r.event_hour.timestamp() - BASE_S, r.team): r.call_count
-              for r in read_latest(spark, hourly_root, stream_jobs.HOURLY_UPSERT_SCHEMA).collect()}
+              for r in stream_jobs.read_hourly_cost_table(spark, hourly_root).collect()}
     assert hourly == {(0, "a"): 2, (0, "b"): 1, (3600, "a"): 1}
 
 

@@ -365,7 +365,7 @@ def stream_hourly_cost_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
         _decoded_stream(spark, tables_dir), table, os.path.join(root, "_checkpoint"), trigger=None
     )
     ingest.await_all([q])
-    return read_latest(spark, table, stream_jobs.HOURLY_UPSERT_SCHEMA)
+    return stream_jobs.read_hourly_cost_table(spark, table)
 
 
 def stream_sliding_cost(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ..schemas import EVENT_FIELDS
 from ..sources.messages import is_json_object, message_text, with_decoded_fields
 from ..functions.columns import SECONDS_PER_HOUR, event_seconds
 from .ingest import LATENESS, TRIGGER_INTERVAL, with_trigger
-from .tables import add_rows, replace_rows, versioned_sink
+from .tables import day_versioned_sink, read_day_versioned, replace_rows, versioned_sink
 from .windows import sliding_team_cost, user_sessions
 
 #: How long a repeated message is still recognised, in event time.
@@ -28,7 +28,7 @@ DEDUP_HORIZON = "12 hours"
 CALL_DEDUP_HORIZON = "24 hours"
 
 RUNNING_TEAM_SCHEMA = "team string, calls bigint, total_cost_usd double, last_event_ts bigint"
-HOURLY_UPSERT_SCHEMA = "event_hour timestamp, team string, model string, call_count bigint, total_cost_usd double"
+HOURLY_UPSERT_SCHEMA = "event_hour timestamp, team string, model string, call_count bigint, total_cost_usd double, day string"
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None, mode: str = "append") -> StreamingQuery:
@@ -84,24 +84,37 @@ def start_hourly_cost_upsert(
 
     Each micro-batch is aggregated on its own and merged additively into the
     stored table, so no streaming state grows with history; late and repeated
-    messages simply add to their hour.
+    messages simply add to their hour.  The table is stored by UTC day and a batch
+    rewrites only the days it touches, so its cost follows the batch, not the
+    table's history.
     """
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+    def delta_of(batch: DataFrame) -> DataFrame:
         timed = batch.where(F.col("event_at").isNotNull())
         secs = F.unix_seconds("event_at")
-        delta = timed.groupBy(
-            F.timestamp_seconds(secs - F.pmod(secs, F.lit(SECONDS_PER_HOUR))).alias("event_hour"), "team", "model"
-        ).agg(F.count(F.lit(1)).alias("call_count"), F.sum("cost_usd").alias("total_cost_usd"))
-        return add_rows(current, delta, ["event_hour", "team", "model"], ["call_count", "total_cost_usd"])
-
-    sink = versioned_sink(root, HOURLY_UPSERT_SCHEMA, merge)
+        hour = F.timestamp_seconds(secs - F.pmod(secs, F.lit(SECONDS_PER_HOUR)))
+        return (
+            timed.groupBy(hour.alias("event_hour"), "team", "model")
+            .agg(F.count(F.lit(1)).alias("call_count"), F.sum("cost_usd").alias("total_cost_usd"))
+            .withColumn("day", F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds("event_hour") / 86400).cast("int")), "yyyy-MM-dd"))
+        )
+
+    sink = day_versioned_sink(
+        root, HOURLY_UPSERT_SCHEMA, delta_of, ["event_hour", "team", "model"], ["call_count", "total_cost_usd"]
+    )
     writer = decoded.select("event_at", "team", "model", "cost_usd").writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     return with_trigger(writer, trigger).start()
 
 
+def read_hourly_cost_table(spark, root: str) -> DataFrame:
+    """The current hourly cost table written by :func:`start_hourly_cost_upsert`."""
+    return read_day_versioned(spark, root, HOURLY_UPSERT_SCHEMA).select(
+        "event_hour", "team", "model", "call_count", "total_cost_usd"
+    )
+
+
 def start_sliding_cost(
     decoded: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER_INTERVAL, lateness: str = LATENESS
 ) -> StreamingQuery:

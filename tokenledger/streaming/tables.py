@@ -9,6 +9,7 @@ lost or applied twice.  Readers take the newest committed version.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,3 +84,101 @@ def versioned_sink(
         merge(current, batch).write.mode("overwrite").parquet(version_path(root, batch_id))
 
     return write
+
+
+BATCHES = "_batches"
+#: Folder partition of the day-versioned tables; the day also stays a column in the files.
+PART = "part_day"
+
+
+def _day_versions(spark: SparkSession, root: str) -> dict[str, int]:
+    """Newest committed batch id per day partition under ``root``."""
+    fs, path, jvm = _fs(spark, os.path.join(root, BATCHES))
+    if not fs.exists(path):
+        return {}
+    newest: dict[str, int] = {}
+    for st in fs.listStatus(path):
+        if not st.isDirectory():
+            continue
+        batch_id = int(st.getPath().getName())
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
+            continue
+        for part in fs.listStatus(st.getPath()):
+            name = part.getPath().getName()
+            if part.isDirectory() and name.startswith(f"{PART}="):
+                day = name[len(PART) + 1 :]
+                newest[day] = max(newest.get(day, -1), batch_id)
+    return newest
+
+
+def _batch_dir(root: str, batch_id: int) -> str:
+    return os.path.join(root, BATCHES, f"{batch_id:020d}")
+
+
+def read_day_versioned(spark: SparkSession, root: str, schema: str, before: int | None = None, days=None) -> DataFrame:
+    """The current table: each day's newest committed version (older than ``before`` when given)."""
+    if before is None:
+        chosen = _day_versions(spark, root)
+    else:
+        chosen = {}
+        for d in days if days is not None else _day_versions(spark, root):
+            older = [b for b in _all_versions_of(spark, root, d) if b < before]
+            if older:
+                chosen[d] = max(older)
+    paths = [
+        os.path.join(_batch_dir(root, b), f"{PART}={d}")
+        for d, b in sorted(chosen.items())
+        if days is None or d in days
+    ]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _all_versions_of(spark: SparkSession, root: str, day: str) -> list[int]:
+    fs, path, jvm = _fs(spark, os.path.join(root, BATCHES))
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        if not st.isDirectory() or not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), f"{PART}={day}")):
+            out.append(int(st.getPath().getName()))
+    return out
+
+
+def day_versioned_sink(
+    root: str,
+    schema: str,
+    delta_of: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    measures: Sequence[str],
+    day_col: str = "day",
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for an additive upsert that rewrites only the days a batch touches.
+
+    ``delta_of`` turns a micro-batch into keyed partial sums carrying a ``day``
+    string column, which is kept in the files and copied to the folder partition.  The touched days are listed (one row per day), their newest
+    versions older than this batch are merged with the delta, and the result is
+    written under this batch's own folder, partitioned by day.  A retried batch
+    rewrites the same folder from the same inputs.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        delta = delta_of(batch)
+        days = [r[day_col] for r in delta.select(day_col).distinct().collect()]
+        current = read_day_versioned(spark, root, schema, before=batch_id, days=days)
+        merged = add_rows(current.select(delta.columns), delta, [*keys, day_col], measures)
+        (
+            merged.withColumn(PART, F.col(day_col))
+            .repartition(PART)
+            .write.mode("overwrite")
+            .partitionBy(PART)
+            .parquet(_batch_dir(root, batch_id))
+        )
+
+    return write
