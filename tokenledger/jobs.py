@@ -253,6 +253,10 @@ def weekly_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weekly_team_cost(_staged(spark, tables_dir))
 
 
+def latency_slo_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.latency_slo_breaches(_staged(spark, tables_dir))
+
+
 def month_to_date_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.month_to_date_spend(_staged(spark, tables_dir))
 

@@ -133,6 +133,32 @@ def weekly_team_cost(staged: DataFrame) -> DataFrame:
     )
 
 
+#: Default latency objective for a chat completion, in milliseconds.
+LATENCY_OBJECTIVE_MS = 10_000
+
+
+def latency_slo_breaches(staged: DataFrame, objective_ms: float = LATENCY_OBJECTIVE_MS) -> DataFrame:
+    """Daily calls per model and vendor slower than a latency objective, with their share and spend.
+
+    Only calls with a recorded latency are judged (staged latency above 0); a
+    breach is a latency strictly above ``objective_ms``.
+    """
+    lat = F.col("latency_ms")
+    judged = staged.where(lat > 0)
+    breach = lat > objective_ms
+    return (
+        judged.groupBy("event_date", "model", "provider")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(breach).alias("breaches"),
+            F.sum(F.when(breach, F.col("cost_usd")).otherwise(F.lit(0.0))).alias("breach_cost_usd"),
+            F.max(lat).alias("max_latency_ms"),
+        )
+        .withColumn("breach_share", (F.col("breaches") / F.col("calls")).cast("double"))
+        .select("event_date", "model", "provider", "calls", "breaches", "breach_share", "breach_cost_usd", "max_latency_ms")
+    )
+
+
 def month_to_date_spend(staged: DataFrame) -> DataFrame:
     """Running month-to-date spend per team for each active day (UTC months)."""
     daily = staged.groupBy("team", "event_date").agg(usd_sum("cost_usd").alias("day_cost_usd"))
