@@ -77,11 +77,14 @@ def versioned_sink(
     """A ``foreachBatch`` function that merges each non-empty batch into a new version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        current = read_latest(spark, root, schema, before=batch_id)
-        merge(current, batch).write.mode("overwrite").parquet(version_path(root, batch_id))
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            current = read_latest(batch.sparkSession, root, schema, before=batch_id)
+            merge(current, batch).write.mode("overwrite").parquet(version_path(root, batch_id))
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -166,19 +169,21 @@ def day_versioned_sink(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        delta = delta_of(batch)
-        days = [r[day_col] for r in delta.select(day_col).distinct().collect()]
-        current = read_day_versioned(spark, root, schema, before=batch_id, days=days)
-        merged = add_rows(current.select(delta.columns), delta, [*keys, day_col], measures)
-        (
-            merged.withColumn(PART, F.col(day_col))
-            .repartition(PART)
-            .write.mode("overwrite")
-            .partitionBy(PART)
-            .parquet(_batch_dir(root, batch_id))
-        )
+        delta = delta_of(batch).persist()
+        try:
+            days = [r[day_col] for r in delta.select(day_col).distinct().collect()]
+            if not days:
+                return
+            current = read_day_versioned(batch.sparkSession, root, schema, before=batch_id, days=days)
+            merged = add_rows(current.select(delta.columns), delta, [*keys, day_col], measures)
+            (
+                merged.withColumn(PART, F.col(day_col))
+                .repartition(PART)
+                .write.mode("overwrite")
+                .partitionBy(PART)
+                .parquet(_batch_dir(root, batch_id))
+            )
+        finally:
+            delta.unpersist()
 
     return write
