@@ -425,7 +425,9 @@ def hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_raw_events_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the raw events to an embedded Derby table and read them back in 8 id ranges."""
-    url = "jdbc:derby:" + os.path.join(run_dir(spark, "jdbc"), "db") + ";create=true"
+    folder = run_dir(spark, "jdbc")
+    spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", os.path.join(folder, "derby.log"))
+    url = "jdbc:derby:" + os.path.join(folder, "db") + ";create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     jdbc.append_jdbc(read_raw_events(spark, tables_dir), url, "inference_events", props)
     back = jdbc.read_jdbc_ranges(spark, url, "inference_events", "id", 8, props)
