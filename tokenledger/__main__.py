@@ -1,10 +1,10 @@
 """Run one job from the command line.
 
-    spark-submit -m tokenledger daily_team_cost /data/tables --out /data/marts/daily
+    python -m tokenledger daily_team_cost /data/tables --out /data/marts/daily
     python -m tokenledger --list
 
-Without ``--out`` the first rows are printed.  The session comes from the
-environment (``spark-submit`` options or an active session).
+Without ``--out`` the first rows are printed.  The session is taken from the
+environment (``PYSPARK_SUBMIT_ARGS``, ``spark-defaults.conf`` or an active session).
 """
 
 from __future__ import annotations
