@@ -234,9 +234,13 @@ def duplicate_requests(raw: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
 
 
 def dedup_raw_events(raw: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """Drop sink replays, keeping the copy with the smallest id and its values unchanged."""
-    keep = F.min_by(F.struct("id", *fields), F.col("id"))
-    return raw.groupBy(*fields).agg(keep.alias("kept")).select("kept.*")
+    """Drop sink replays, keeping the copy with the smallest id.
+
+    The copies are equal outside ``id``, so the group key already holds the kept
+    row's values; only ``min(id)`` is aggregated, and each row crosses the shuffle
+    once.
+    """
+    return raw.groupBy(*fields).agg(F.min("id").alias("id")).select("id", *fields)
 
 
 def _agrees(a, b, rel: float):
