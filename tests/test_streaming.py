@@ -142,3 +142,15 @@ def test_session_starts_anew_exactly_at_session_end(spark):
     got = sorted((r.session_start.timestamp() - BASE_S, r.session_end.timestamp() - BASE_S, r.calls)
                  for r in spark.read.parquet(out).collect())
     assert got == [(0, 900, 2), (900, 2099, 2)]
+
+
+def test_raw_stream_into_a_database_table(spark):
+    root = tempfile.mkdtemp(prefix="jdbcstream-")
+    src = os.path.join(root, "src")
+    _write_batches(spark, src, [[_msg(0, 1), _msg(1, 2)], [], [_msg(2, 3, raw="[]")]])
+    url = "jdbc:derby:" + os.path.join(root, "db") + ";create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    decoded = ingest.decode_events(ingest.read_message_stream(spark, src, max_files_per_trigger=1))
+    ingest.await_all([ingest.start_raw_events_jdbc(decoded, url, "raw_events", os.path.join(root, "ck"), props, trigger=None)])
+    back = spark.read.jdbc(url, "raw_events", properties=props)
+    assert sorted(r["msg_offset"] for r in back.collect()) == [0, 1, 2]
