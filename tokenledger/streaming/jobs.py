@@ -23,7 +23,7 @@ from .tables import day_versioned_sink, read_day_versioned, replace_rows, versio
 from .windows import sliding_team_cost, user_sessions
 
 #: How long a repeated message is still recognised, in event time.
-DEDUP_HORIZON = "12 hours"
+DEDUP_HORIZON = "24 hours"
 #: How long a repeated call-log row is still recognised, in log time.
 CALL_DEDUP_HORIZON = "24 hours"
 
