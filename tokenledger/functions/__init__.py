@@ -10,6 +10,7 @@ from .columns import (
     epoch_seconds_to_day,
     event_seconds,
     header_value,
+    money,
     normalize_dimension,
     provider_of,
     safe_ratio,

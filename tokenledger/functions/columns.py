@@ -86,6 +86,15 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
+#: Exact accumulator for USD amounts: 18 decimals, up to 10^20 USD.
+MONEY = "decimal(38,18)"
+
+
+def money(c: Column | str) -> Column:
+    """A USD amount as an exact decimal (its shortest decimal form); NaN or infinity become NULL."""
+    return col_of(c).try_cast(MONEY)
+
+
 def usd_sum(c: Column | str) -> Column:
-    """Sum of a USD amount as a double; NULL when every input is NULL."""
-    return F.sum(col_of(c).cast("double"))
+    """Exact, order-independent sum of USD amounts, returned as a double; NULL when all inputs are NULL."""
+    return F.sum(money(c)).cast("double")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day_date, usd_sum
+from ..functions.columns import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day_date, money, usd_sum
 from ..sources.storage import materialize
 from .marts import hourly_cost
 
@@ -41,7 +41,7 @@ def feature_cost_breakdown(staged: DataFrame) -> DataFrame:
         usd_sum("cost_usd").alias("total_cost_usd"),
         F.avg("latency_ms").alias("avg_latency_ms"),
     )
-    team_total = F.sum("total_cost_usd").over(Window.partitionBy("team"))
+    team_total = F.sum(money("total_cost_usd")).over(Window.partitionBy("team")).cast("double")
     return per_feature.withColumn(
         "share_of_team_cost", F.when(team_total != 0, F.col("total_cost_usd") / team_total)
     )
@@ -68,7 +68,7 @@ def team_spend_share(staged: DataFrame) -> DataFrame:
     """Each team's share of each day's spend and its dense rank that day."""
     per_team = staged.groupBy("event_date", "team").agg(usd_sum("cost_usd").alias("cost_usd"))
     day = Window.partitionBy("event_date")
-    day_total = F.sum("cost_usd").over(day)
+    day_total = F.sum(money("cost_usd")).over(day).cast("double")
     return per_team.select(
         "event_date",
         "team",
@@ -151,7 +151,7 @@ def latency_slo_breaches(staged: DataFrame, objective_ms: float = LATENCY_OBJECT
         .agg(
             F.count(F.lit(1)).alias("calls"),
             F.count_if(breach).alias("breaches"),
-            F.sum(F.when(breach, F.col("cost_usd")).otherwise(F.lit(0.0))).alias("breach_cost_usd"),
+            usd_sum(F.when(breach, F.col("cost_usd")).otherwise(F.lit(0.0))).alias("breach_cost_usd"),
             F.max(lat).alias("max_latency_ms"),
         )
         .withColumn("breach_share", (F.col("breaches") / F.col("calls")).cast("double"))
@@ -168,7 +168,7 @@ def month_to_date_spend(staged: DataFrame) -> DataFrame:
     )
     return (
         daily.withColumn("_month", month)
-        .withColumn("mtd_cost_usd", F.sum("day_cost_usd").over(running))
+        .withColumn("mtd_cost_usd", F.sum(money("day_cost_usd")).over(running).cast("double"))
         .select("team", "event_date", "day_cost_usd", "mtd_cost_usd")
     )
 
@@ -238,7 +238,7 @@ def user_activity_sessions(staged: DataFrame, gap_minutes: int = 30) -> DataFram
     per_second = materialize(
         staged.where(F.col("user_id").isNotNull())
         .groupBy("user_id", F.unix_seconds("event_at").alias("sec"), "feature")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("cost_usd").alias("_cost"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(money("cost_usd")).alias("_cost"))
         .withColumn("day", F.floor(F.col("sec") / SECONDS_PER_DAY))
     )
     in_day = Window.partitionBy("user_id", "day").orderBy("sec")
@@ -263,7 +263,7 @@ def user_activity_sessions(staged: DataFrame, gap_minutes: int = 30) -> DataFram
     return sessions.groupBy("user_id", "_session").agg(
         F.timestamp_seconds(F.max("sec")).alias("session_end"),
         F.sum("_n").alias("calls"),
-        F.sum("_cost").alias("cost_usd"),
+        F.sum("_cost").cast("double").alias("cost_usd"),
         F.count_distinct("feature").alias("distinct_features"),
     ).select(
         "user_id",
@@ -283,8 +283,8 @@ def team_provider_pivot(staged: DataFrame, providers=PIVOT_PROVIDERS) -> DataFra
     for p in providers:
         cond = prov == F.lit(p)
         named = named | F.coalesce(cond, F.lit(False))
-        cols.append(F.sum(F.when(cond, cost).otherwise(F.lit(0.0))).alias(f"{p}_cost_usd"))
-    cols.append(F.sum(F.when(named, F.lit(0.0)).otherwise(cost)).alias("other_cost_usd"))
+        cols.append(usd_sum(F.when(cond, cost).otherwise(F.lit(0.0))).alias(f"{p}_cost_usd"))
+    cols.append(usd_sum(F.when(named, F.lit(0.0)).otherwise(cost)).alias("other_cost_usd"))
     cols.append(usd_sum("cost_usd").alias("total_cost_usd"))
     return staged.groupBy("team").agg(*cols)
 

@@ -71,7 +71,7 @@ def approx_top_spenders(
     least three quarters of the share catches every user at or above the share
     and none below half of it.  Only the per-task summaries are shuffled.
     """
-    total = staged.agg(F.sum("cost_usd").alias("t")).first()["t"] or 0.0
+    total = staged.agg(usd_sum("cost_usd").alias("t")).first()["t"] or 0.0
     if total <= 0:
         return staged.sparkSession.createDataFrame([], "user_id string, est_cost_usd double")
     sketches = staged.select("user_id", "cost_usd").mapInPandas(

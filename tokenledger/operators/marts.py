@@ -1,6 +1,8 @@
 """Cost marts built from the staged events.
 
-Every mart is a single ``groupBy().agg()`` over the staged view, so Spark
+USD amounts are summed as exact decimals and returned as doubles, so totals do
+not depend on summation order or partitioning.  Every mart is a single
+``groupBy().agg()`` over the staged view, so Spark
 aggregates partially on the map side before the shuffle; a team or service
 account that holds a large share of the rows collapses to one partial row per
 task before it is exchanged.
@@ -42,8 +44,8 @@ def daily_team_cost(
             F.max(lat).alias("max_latency_ms"),
             F.count_distinct("user_id").alias("unique_users"),
             F.count_distinct("feature").alias("unique_features"),
-            F.sum(F.when(lat < fast_ms, cost).otherwise(F.lit(0.0))).alias("fast_response_cost_usd"),
-            F.sum(F.when(lat > slow_ms, cost).otherwise(F.lit(0.0))).alias("slow_response_cost_usd"),
+            usd_sum(F.when(lat < fast_ms, cost).otherwise(F.lit(0.0))).alias("fast_response_cost_usd"),
+            usd_sum(F.when(lat > slow_ms, cost).otherwise(F.lit(0.0))).alias("slow_response_cost_usd"),
         )
         .select(
             "event_date",
@@ -168,9 +170,9 @@ def latency_band_cost(staged: DataFrame, fast_ms: float = FAST_MS, slow_ms: floa
     return staged.groupBy("model", "provider").agg(
         F.count_if(fast).alias("fast_calls"),
         F.count_if(slow).alias("slow_calls"),
-        F.sum(F.when(fast, cost).otherwise(F.lit(0.0))).alias("fast_cost_usd"),
-        F.sum(F.when(~fast & ~slow, cost).otherwise(F.lit(0.0))).alias("mid_cost_usd"),
-        F.sum(F.when(slow, cost).otherwise(F.lit(0.0))).alias("slow_cost_usd"),
+        usd_sum(F.when(fast, cost).otherwise(F.lit(0.0))).alias("fast_cost_usd"),
+        usd_sum(F.when(~fast & ~slow, cost).otherwise(F.lit(0.0))).alias("mid_cost_usd"),
+        usd_sum(F.when(slow, cost).otherwise(F.lit(0.0))).alias("slow_cost_usd"),
     )
 
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import normalize_dimension, provider_of
+from ..functions.columns import normalize_dimension, provider_of, usd_sum
 
 #: Rates charged for a model the price list lacks (USD per 1,000 input / output tokens).
 FALLBACK_INPUT_RATE = Decimal("0.00059")
@@ -161,7 +161,7 @@ def unpriced_model_spend(raw: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("model")
         .agg(
             F.count(F.lit(1)).alias("calls"),
-            F.coalesce(F.sum("cost_usd"), F.lit(0.0)).alias("cost_usd"),
+            F.coalesce(usd_sum("cost_usd"), F.lit(0.0)).alias("cost_usd"),
         )
         .withColumn("normalized_model", normalize_dimension("model"))
     )
@@ -215,7 +215,7 @@ def fallback_repricing(raw: DataFrame, prices: DataFrame) -> DataFrame:
         F.max(F.col("_canon").isNotNull()).alias("canonical_listed"),
         F.count(F.lit(1)).alias("calls"),
         F.count_if(priced).alias("priced_calls"),
-        F.coalesce(F.sum("cost_usd"), F.lit(0.0)).alias("recorded_cost_usd"),
+        F.coalesce(usd_sum("cost_usd"), F.lit(0.0)).alias("recorded_cost_usd"),
         F.sum(F.when(priced, fallback)).alias("_fallback"),
         F.sum(F.when(priced, at_canonical)).alias("_canonical"),
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import normalize_dimension
+from ..functions.columns import normalize_dimension, usd_sum
 from ..schemas import EVENT_FIELDS
 from .marts import daily_team_cost, hourly_cost, model_efficiency
 
@@ -256,17 +256,17 @@ def cost_totals_reconciliation(staged: DataFrame, rel_tolerance: float = 1e-9) -
     """
     daily = daily_team_cost(staged)
     parts = [
-        staged.agg(F.count(F.lit(1)).cast("double").alias("calls"), F.sum("cost_usd").alias("cost")).withColumn(
+        staged.agg(F.count(F.lit(1)).cast("double").alias("calls"), usd_sum("cost_usd").alias("cost")).withColumn(
             "part", F.lit("staged")
         ),
-        daily.agg(F.sum("call_count").cast("double").alias("calls"), F.sum("total_cost_usd").alias("cost")).withColumn(
+        daily.agg(F.sum("call_count").cast("double").alias("calls"), usd_sum("total_cost_usd").alias("cost")).withColumn(
             "part", F.lit("daily")
         ),
         model_efficiency(staged)
-        .agg(F.lit(None).cast("double").alias("calls"), F.sum("total_cost_usd").alias("cost"))
+        .agg(F.lit(None).cast("double").alias("calls"), usd_sum("total_cost_usd").alias("cost"))
         .withColumn("part", F.lit("efficiency")),
         hourly_cost(staged)
-        .agg(F.lit(None).cast("double").alias("calls"), F.sum("hourly_cost_usd").alias("cost"))
+        .agg(F.lit(None).cast("double").alias("calls"), usd_sum("hourly_cost_usd").alias("cost"))
         .withColumn("part", F.lit("hourly")),
     ]
     stacked = parts[0]

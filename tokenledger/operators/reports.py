@@ -7,6 +7,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import money, usd_sum
+
 #: Default report time: the end of the four weeks the sample tables cover.
 DEFAULT_AS_OF = datetime(2026, 3, 2, tzinfo=timezone.utc)
 DEFAULT_LOOKBACK = timedelta(hours=1)
@@ -43,13 +45,14 @@ def team_cost_report(daily: DataFrame) -> DataFrame:
     """Per-team totals re-aggregated from the daily mart, costliest first.
 
     ``avg_latency_ms`` is the unweighted mean of the daily rows' means, rounded to
-    whole milliseconds; cost is rounded to 6 decimals, both half away from zero.
+    whole milliseconds; cost is summed exactly and rounded to 6 decimals, both half
+    away from zero.
     """
     return (
         daily.groupBy("team")
         .agg(
             F.sum("call_count").alias("total_calls"),
-            F.round(F.sum("total_cost_usd"), 6).alias("total_cost_usd"),
+            F.round(F.sum(money("total_cost_usd")), 6).cast("double").alias("total_cost_usd"),
             F.round(F.avg("avg_latency_ms"), 0).alias("avg_latency_ms"),
         )
         .orderBy(F.desc_nulls_first("total_cost_usd"))
@@ -58,4 +61,4 @@ def team_cost_report(daily: DataFrame) -> DataFrame:
 
 def report_total(report: DataFrame) -> DataFrame:
     """Grand total of the already rounded team costs; 0 for an empty report."""
-    return report.agg(F.coalesce(F.sum("total_cost_usd"), F.lit(0.0)).alias("total_cost_usd"))
+    return report.agg(F.coalesce(usd_sum("total_cost_usd"), F.lit(0.0)).alias("total_cost_usd"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import SECONDS_PER_HOUR, event_seconds
+from ..functions.columns import SECONDS_PER_HOUR, event_seconds, usd_sum
 from ..operators.metering import metered_columns, price_metered
 from ..schemas import EVENT_FIELDS
 from ..sources.messages import is_json_object, message_text, with_decoded_fields
@@ -67,7 +67,7 @@ def start_running_team_cost(
     """
     totals = decoded.groupBy("team").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.sum("cost_usd").alias("total_cost_usd"),
+        usd_sum("cost_usd").alias("total_cost_usd"),
         F.max("event_ts").alias("last_event_ts"),
     )
     sink = versioned_sink(root, RUNNING_TEAM_SCHEMA, lambda cur, changed: replace_rows(cur, changed, ["team"]))
@@ -93,7 +93,7 @@ def start_hourly_cost_upsert(
         hour = F.timestamp_seconds(secs - F.pmod(secs, F.lit(SECONDS_PER_HOUR)))
         return (
             timed.groupBy(hour.alias("event_hour"), "team", "model")
-            .agg(F.count(F.lit(1)).alias("call_count"), F.sum("cost_usd").alias("total_cost_usd"))
+            .agg(F.count(F.lit(1)).alias("call_count"), usd_sum("cost_usd").alias("total_cost_usd"))
             .withColumn("day", F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds("event_hour") / 86400).cast("int")), "yyyy-MM-dd"))
         )
 

@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import usd_sum
+
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
 
@@ -66,9 +68,16 @@ def replace_rows(current: DataFrame, changed: DataFrame, keys: Sequence[str]) ->
 
 
 def add_rows(current: DataFrame, delta: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Additive merge: a key's measures become current + delta; new keys are inserted."""
+    """Additive merge: a key's measures become current + delta; new keys are inserted.
+
+    Floating-point measures (USD amounts) are added as exact decimals.
+    """
     both = current.unionByName(delta)
-    return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    types = dict((f.name, f.dataType.simpleString()) for f in delta.schema.fields)
+    sums = [
+        (usd_sum(m) if types[m] in ("double", "float") else F.sum(m)).alias(m) for m in measures
+    ]
+    return both.groupBy(*keys).agg(*sums)
 
 
 def versioned_sink(
