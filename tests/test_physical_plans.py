@@ -54,6 +54,7 @@ def test_daily_mart_is_invariant_under_repartitioning(spark, odd_dir):
     a = marts.daily_team_cost(staging.stage_events(raw), ordered=False)
     b = marts.daily_team_cost(staging.stage_events(raw.repartition(7, "team")), ordered=False)
     key = ["event_date", "team", "model", "provider", "call_count", "unique_users", "unique_features",
-           "total_input_tokens", "total_output_tokens", "min_latency_ms", "max_latency_ms"]
+           "total_input_tokens", "total_output_tokens", "min_latency_ms", "max_latency_ms",
+           "total_cost_usd", "fast_response_cost_usd", "slow_response_cost_usd"]
     assert a.select(*key).exceptAll(b.select(*key)).count() == 0
     assert b.select(*key).exceptAll(a.select(*key)).count() == 0
