@@ -76,12 +76,13 @@ def resolve_models(calls: DataFrame, prices: DataFrame, default_model: str = DEF
     resolved = F.when(F.col("_listed_model").isNotNull(), F.col("requested_model")).otherwise(
         F.lit(default_model)
     )
-    override = header_value("headers", MODEL_HEADER)
+    override = F.col("_model_header")
     billed = F.when(override.isNotNull() & (override != F.lit("")), override).otherwise(resolved)
     return (
-        joined.withColumn("resolved_model", resolved)
+        joined.withColumn("_model_header", header_value("headers", MODEL_HEADER))
+        .withColumn("resolved_model", resolved)
         .withColumn("billed_model", billed)
-        .drop("_listed_model")
+        .drop("_listed_model", "_model_header")
     )
 
 
