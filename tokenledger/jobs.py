@@ -33,38 +33,47 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events cleaned for analysis: timed rows, folded dimensions, zero-filled measures, UTC buckets."""
     return _staged(spark, tables_dir)
 
 
 def dimension_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw spellings of each dimension that staging folds into one value, with their row counts."""
     return staging.dimension_variants(read_raw_events(spark, tables_dir))
 
 
 def daily_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend mart per day, team, model and vendor."""
     return marts.daily_team_cost(_staged(spark, tables_dir))
 
 
 def model_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals, cost per 1,000 output tokens, throughput and team adoption per model and vendor."""
     return marts.model_efficiency(_staged(spark, tables_dir))
 
 
 def hourly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, cost and mean latency per active hour, team and model."""
     return marts.hourly_cost(_staged(spark, tables_dir))
 
 
 def cost_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, sample standard deviation and maximum of hourly cost per team and model."""
     return marts.cost_baseline(marts.hourly_cost(_staged(spark, tables_dir)))
 
 
 def cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every active team-model hour against its all-history baseline, flagged above mean + 2 sd."""
     return marts.cost_anomalies(_staged(spark, tables_dir))
 
 
 def latency_band_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and spend on fast, middling and slow calls per model and vendor."""
     return marts.latency_band_cost(_staged(spark, tables_dir))
 
 
 def distinct_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active days and distinct users, features and models per team."""
     return marts.distinct_reach(_staged(spark, tables_dir))
 
 
@@ -72,18 +81,22 @@ def distinct_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged anomaly hours at or after an hour before 2026-03-02 00:00 UTC, highest ratio first."""
     return reports.recent_anomalies(marts.cost_anomalies(_staged(spark, tables_dir)))
 
 
 def alert_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of rows the recent-anomaly alert list returns."""
     return reports.alert_count(recent_anomalies(spark, tables_dir))
 
 
 def team_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-team totals re-aggregated from the daily mart, costliest first."""
     return reports.team_cost_report(marts.daily_team_cost(_staged(spark, tables_dir)))
 
 
 def report_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grand total of the team report's rounded costs."""
     return reports.report_total(team_cost_report(spark, tables_dir))
 
 
@@ -91,26 +104,32 @@ def report_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated price list with each model's vendor."""
     return pricing.price_catalog(read_prices(spark, tables_dir))
 
 
 def priced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact price of each raw event's tokens, with fallback rates for unlisted models."""
     return pricing.priced_usage(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
 
 
 def cost_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events whose recorded cost differs from the current price of their tokens."""
     return pricing.cost_audit(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
 
 
 def provider_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw model name with its vendor by prefix and its row count."""
     return pricing.provider_classification(read_raw_events(spark, tables_dir))
 
 
 def fallback_repricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlisted models' spend at fallback rates versus their canonical model's rates."""
     return pricing.fallback_repricing(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
 
 
 def unpriced_model_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend on models missing from the price list, with a case-or-padding hint."""
     return pricing.unpriced_model_spend(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
 
 
@@ -118,27 +137,33 @@ def unpriced_model_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows failing the not-null checks on id, team and cost, one row per failed check."""
     return quality.null_violations(read_raw_events(spark, tables_dir))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request ids held by more than one raw row, with their counts."""
     return quality.duplicate_keys(read_raw_events(spark, tables_dir))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve declared not-null and uniqueness checks with failure counts."""
     raw = read_raw_events(spark, tables_dir)
     return quality.fused_quality_verdicts(raw, marts.daily_team_cost(staging.stage_events(raw)))
 
 
 def duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of raw rows equal in everything but id (sink replays)."""
     return quality.duplicate_requests(read_raw_events(spark, tables_dir))
 
 
 def dedup_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events with sink replays removed, keeping the smallest id."""
     return quality.dedup_raw_events(read_raw_events(spark, tables_dir))
 
 
 def cost_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged, daily, hourly and per-model totals side by side, with a balance flag."""
     return quality.cost_totals_reconciliation(_staged(spark, tables_dir))
 
 
@@ -146,6 +171,7 @@ def cost_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def decode_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages decoded into typed event fields and event time."""
     return codec.decode_events(read_messages(spark, tables_dir))
 
 
@@ -163,10 +189,12 @@ def event_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late timed messages reach the topic, in delay buckets."""
     return messages.late_arrival_profile(read_messages(spark, tables_dir))
 
 
 def schema_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per field: JSON-object messages missing it, holding null or holding a mistyped value."""
     return messages.schema_violation_counts(read_messages(spark, tables_dir))
 
 
@@ -182,26 +210,31 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def successful_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged calls answered with a 2xx status."""
     return metering.successful_calls(read_call_log(spark, tables_dir)).select("call_id", "status_code")
 
 
 def call_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team, user and feature of each logged call from its headers."""
     return metering.distinct_calls(metering.attribute_calls(read_call_log(spark, tables_dir)))
 
 
 def model_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested, resolved and billed model of each logged call."""
     calls = read_call_log(spark, tables_dir)
     resolved = metering.resolve_models(calls, read_prices(spark, tables_dir))
     return metering.distinct_calls(resolved.select("call_id", "requested_model", "resolved_model", "billed_model"))
 
 
 def usage_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token usage and reply id of each successful call with a JSON-object reply."""
     calls = read_call_log(spark, tables_dir)
     ok = calls.where(metering.is_success(F.col("status_code")) & metering.parses_as_object())
     return metering.distinct_calls(metering.with_parsed_bodies(ok).select("call_id", *metering.usage_columns()))
 
 
 def call_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completion time and upstream latency of each successful call."""
     calls = metering.successful_calls(read_call_log(spark, tables_dir))
     return metering.distinct_calls(calls.select("call_id", *metering.timing_columns()))
 
@@ -218,10 +251,12 @@ def meter_call_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def call_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily HTTP-error and transport-failure rates per team."""
     return metering.call_error_rates(read_call_log(spark, tables_dir))
 
 
 def billed_vs_requested_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful calls per resolved and billed model pair, with overrides marked."""
     return metering.billed_vs_requested_model(read_call_log(spark, tables_dir), read_prices(spark, tables_dir))
 
 
@@ -229,66 +264,82 @@ def billed_vs_requested_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def provider_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend, tokens and team count per vendor."""
     return analytics.provider_daily_cost(_staged(spark, tables_dir))
 
 
 def feature_cost_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost, calls, latency and share of team spend per team and feature."""
     return analytics.feature_cost_breakdown(_staged(spark, tables_dir))
 
 
 def top_users_by_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five costliest users of each team."""
     return analytics.top_users_by_cost(_staged(spark, tables_dir))
 
 
 def team_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's share and dense rank of each day's spend."""
     return analytics.team_spend_share(_staged(spark, tables_dir))
 
 
 def daily_cost_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day cost change per team over a continuous calendar."""
     return analytics.daily_cost_change(_staged(spark, tables_dir))
 
 
 def weekly_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per team and ISO week with week-over-week change."""
     return analytics.weekly_team_cost(_staged(spark, tables_dir))
 
 
 def latency_slo_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily calls per model slower than a latency objective."""
     return analytics.latency_slo_breaches(_staged(spark, tables_dir))
 
 
 def month_to_date_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running month-to-date spend per team for each active day."""
     return analytics.month_to_date_spend(_staged(spark, tables_dir))
 
 
 def hourly_usage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and cost by day of week and hour of day."""
     return analytics.hourly_usage_profile(_staged(spark, tables_dir))
 
 
 def exact_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank p50, p90 and p99 latency per model."""
     return analytics.exact_latency_percentiles(_staged(spark, tables_dir))
 
 
 def user_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user sessions split by more than 30 idle minutes."""
     return analytics.user_activity_sessions(_staged(spark, tables_dir))
 
 
 def team_provider_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team spend split into one column per vendor."""
     return analytics.team_provider_pivot(_staged(spark, tables_dir))
 
 
 def trailing_cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly cost flagged against the previous week's active hours only."""
     return analytics.trailing_cost_anomalies(_staged(spark, tables_dir))
 
 
 def sigma_clipped_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust hourly baseline per team and model by iterative 3-sigma clipping."""
     return analytics.sigma_clipped_baseline(_staged(spark, tables_dir))
 
 
 def latency_token_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fixed overhead and milliseconds per output token per model."""
     return analytics.latency_token_fit(_staged(spark, tables_dir))
 
 
 def minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute cost windows by raw team and model over the raw table."""
     return windows.minute_windows(read_raw_events(spark, tables_dir))
 
 
@@ -296,18 +347,22 @@ def minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per day and team (HyperLogLog++)."""
     return approx.approx_daily_unique_users(_staged(spark, tables_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate latency quantiles per model with a bounded rank error."""
     return approx.approx_latency_quantiles(_staged(spark, tables_dir))
 
 
 def approx_top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with at least 1% of all spend, found with a mergeable sketch."""
     return approx.approx_top_spenders(_staged(spark, tables_dir))
 
 
 def sampled_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily team spend estimated from a 10% sample of events, with its standard error."""
     return approx.sampled_cost_estimate(_staged(spark, tables_dir))
 
 
@@ -332,18 +387,22 @@ def _ingest(spark: SparkSession, tables_dir: str) -> ingest.IngestPaths:
 
 
 def stream_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw event table written by streaming every message from the topic."""
     return spark.read.parquet(_ingest(spark, tables_dir).raw_table).select(*ingest.RAW_COLUMNS)
 
 
 def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute-window table written by the watermarked stream."""
     return spark.read.parquet(_ingest(spark, tables_dir).window_table).select(*windows.WINDOW_COLUMNS)
 
 
 def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the minute-window stream drops as late, with the watermark that dropped them."""
     return late.late_rows(read_messages(spark, tables_dir))
 
 
 def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One decoded event per distinct message, producer retries dropped in the stream."""
     root = run_dir(spark, "stream_dedup")
     out = os.path.join(root, "events")
     msgs = ingest.read_message_stream(spark, _messages_path(tables_dir))
@@ -352,6 +411,7 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running calls and cost per raw team, upserted by the stream."""
     root = run_dir(spark, "running_team_cost")
     table = os.path.join(root, "totals")
     q = stream_jobs.start_running_team_cost(
@@ -362,6 +422,7 @@ def stream_running_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_cost_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly team-model cost kept current by the stream, late rows included."""
     root = run_dir(spark, "hourly_upsert")
     table = os.path.join(root, "hourly")
     q = stream_jobs.start_hourly_cost_upsert(
@@ -372,6 +433,7 @@ def stream_hourly_cost_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_sliding_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute cost per team sliding every minute, from the stream."""
     root = run_dir(spark, "sliding_cost")
     out = os.path.join(root, "windows")
     q = stream_jobs.start_sliding_cost(_decoded_stream(spark, tables_dir), out, os.path.join(root, "_checkpoint"), trigger=None)
@@ -380,6 +442,7 @@ def stream_sliding_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute-gap sessions per user, from the stream."""
     root = run_dir(spark, "user_sessions")
     out = os.path.join(root, "sessions")
     q = stream_jobs.start_user_sessions(_decoded_stream(spark, tables_dir), out, os.path.join(root, "_checkpoint"), trigger=None)
@@ -388,6 +451,7 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_meter_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call log metered continuously as a stream, each call once."""
     root = run_dir(spark, "stream_meter")
     out = os.path.join(root, "inference_events")
     calls = ingest.read_file_stream(spark, os.path.join(tables_dir, "call_log.parquet"), CALL_LOG_SCHEMA)
@@ -451,12 +515,15 @@ def daily_mart_upsert(spark: SparkSession, tables_dir: str, increments: int = 3)
 
 
 def user_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users grouped into usage profiles by k-means."""
     return models.user_usage_clusters(_staged(spark, tables_dir))
 
 
 def hourly_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next day's hourly cost per team and model from the last week's profile."""
     return models.hourly_cost_forecast(_staged(spark, tables_dir))
 
 
 def cost_anomaly_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team-model hours scored against a learned model of normal hourly cost."""
     return models.cost_anomaly_scoring(_staged(spark, tables_dir))
