@@ -183,6 +183,7 @@ def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw event encoded as a topic message and decoded back; equal to the input."""
     encoded = codec.encode_events(read_raw_events(spark, tables_dir))
     decoded = codec.decode_events(encoded, keep=("id",))
     return decoded.drop("event_at")
@@ -466,6 +467,7 @@ def stream_meter_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registers the staging view and the three marts under stable names; row count per name."""
     staged = _staged(spark, tables_dir)
     names = publish.publish(
         {
@@ -498,6 +500,7 @@ def export_raw_events_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_events_archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the raw events in one folder per UTC day; rows per folder, read back."""
     path = os.path.join(run_dir(spark, "archive"), "inference_events")
     return archive.archive_by_day(read_raw_events(spark, tables_dir), path)
 
