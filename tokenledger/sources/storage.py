@@ -15,9 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for this session's job outputs and checkpoints.
+
+    Taken from the session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder); ``DataFrame.checkpoint`` is pointed at the same folder.
+    """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
     current = sc.getCheckpointDir()
     if current:
