@@ -5,6 +5,8 @@ import os
 import tempfile
 import time
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tokenledger.schemas import MESSAGE_SCHEMA
@@ -154,3 +156,21 @@ def test_raw_stream_into_a_database_table(spark):
     ingest.await_all([ingest.start_raw_events_jdbc(decoded, url, "raw_events", os.path.join(root, "ck"), props, trigger=None)])
     back = spark.read.jdbc(url, "raw_events", properties=props)
     assert sorted(r["msg_offset"] for r in back.collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("trigger_ms", [30_000, 3_600_000, 2 * 86_400_000])
+def test_two_level_watermark_equals_running_max(spark, odd_dir, trigger_ms):
+    from pyspark.sql import Window
+
+    from tokenledger.sources.tables import read_messages
+
+    decoded = ingest.decode_events(read_messages(spark, odd_dir), keep=("msg_ts",)).where(F.col("event_at").isNotNull())
+    per_batch = decoded.groupBy(F.floor(F.unix_millis("msg_ts") / trigger_ms).alias("_batch")).agg(
+        F.max(F.unix_millis("event_at")).alias("_max_ms")
+    )
+    brute = per_batch.select(
+        "_batch", F.max("_max_ms").over(Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)).alias("s")
+    )
+    expected = {r[0]: r[1] for r in brute.collect()}
+    got = {r[0]: r[1] for r in late._watermarks(per_batch, trigger_ms).collect()}
+    assert got == expected
