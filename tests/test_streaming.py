@@ -6,7 +6,6 @@ import tempfile
 import time
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from tokenledger.schemas import MESSAGE_SCHEMA
