@@ -103,8 +103,12 @@ BATCHES = "_batches"
 PART = "part_day"
 
 
-def _day_versions(spark: SparkSession, root: str) -> dict[str, int]:
-    """Newest committed batch id per day partition under ``root``."""
+def _day_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[str, int]:
+    """Newest committed batch id per day partition under ``root`` (older than ``before`` when given).
+
+    One listing pass over the batch folders; each folder lists only the days its
+    batch rewrote.
+    """
     fs, path, jvm = _fs(spark, os.path.join(root, BATCHES))
     if not fs.exists(path):
         return {}
@@ -113,6 +117,8 @@ def _day_versions(spark: SparkSession, root: str) -> dict[str, int]:
         if not st.isDirectory():
             continue
         batch_id = int(st.getPath().getName())
+        if before is not None and batch_id >= before:
+            continue
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
             continue
         for part in fs.listStatus(st.getPath()):
@@ -129,14 +135,7 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 def read_day_versioned(spark: SparkSession, root: str, schema: str, before: int | None = None, days=None) -> DataFrame:
     """The current table: each day's newest committed version (older than ``before`` when given)."""
-    if before is None:
-        chosen = _day_versions(spark, root)
-    else:
-        chosen = {}
-        for d in days if days is not None else _day_versions(spark, root):
-            older = [b for b in _all_versions_of(spark, root, d) if b < before]
-            if older:
-                chosen[d] = max(older)
+    chosen = _day_versions(spark, root, before)
     paths = [
         os.path.join(_batch_dir(root, b), f"{PART}={d}")
         for d, b in sorted(chosen.items())
@@ -147,19 +146,6 @@ def read_day_versioned(spark: SparkSession, root: str, schema: str, before: int
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _all_versions_of(spark: SparkSession, root: str, day: str) -> list[int]:
-    fs, path, jvm = _fs(spark, os.path.join(root, BATCHES))
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        if not st.isDirectory() or not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), f"{PART}={day}")):
-            out.append(int(st.getPath().getName()))
-    return out
-
-
 def day_versioned_sink(
     root: str,
     schema: str,
