@@ -3,7 +3,8 @@
 Increments are ranges of the raw table's ascending ``id``.  Distinct counts make
 the mart non-additive, so an increment does not add to stored rows; instead the
 days it touches are recomputed from every raw row seen so far and their
-partitions are overwritten.  The touched days are a semi-join, not a list
+partitions are overwritten; an unreadable saved position only means the next
+merge recomputes from the start.  The touched days are a semi-join, not a list
 collected to the driver, and dynamic partition overwrite replaces exactly the
 days present in the recomputed output.  A day of the aggregated mart is small,
 so each day is written as one file.  The last merged id is recorded only after the data
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import marts, staging
+from ..sources.storage import read_text, write_text
 
-STATE_SCHEMA = "last_id bigint"
 DAILY_SCHEMA = (
     "event_date timestamp, team string, model string, provider string, call_count bigint, "
     "total_cost_usd double, avg_cost_per_call double, total_input_tokens bigint, total_output_tokens bigint, "
@@ -35,17 +36,18 @@ class DailyMartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.table = os.path.join(root, "fct_cost_by_team_daily")
-        self.state = os.path.join(root, "_state")
+        self.state = os.path.join(root, "_last_merged_id")
 
     def last_merged_id(self) -> int | None:
+        """The last raw id merged, or None before the first merge (or after an unreadable save)."""
+        text = read_text(self.spark, self.state)
         try:
-            row = self.spark.read.schema(STATE_SCHEMA).json(self.state).first()
-        except Exception:
+            return int(text) if text else None
+        except ValueError:
             return None
-        return None if row is None else row["last_id"]
 
     def _record(self, last_id: int) -> None:
-        self.spark.createDataFrame([(last_id,)], STATE_SCHEMA).coalesce(1).write.mode("overwrite").json(self.state)
+        write_text(self.spark, self.state, str(last_id))
 
     def merge(self, raw: DataFrame, upto_id: int) -> None:
         """Merge raw rows with ``last_merged_id < id <= upto_id`` into the stored mart."""
