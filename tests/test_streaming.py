@@ -49,6 +49,7 @@ def test_late_row_filter_lags_one_batch(spark):
     ingest.await_all(qs)
     raw = spark.read.parquet(paths.raw_table)
     assert raw.count() == 6
+    assert ingest.rows_dropped_by_watermark(qs[1]) == 1
     wins = {(r.window_start.timestamp() - BASE_S): r.call_count for r in spark.read.parquet(paths.window_table).collect()}
     assert wins == {0: 2, 60: 1}  # 20 s still counted; 30 s dropped; the tail is never emitted
 
