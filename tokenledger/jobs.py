@@ -488,6 +488,11 @@ def hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([], "team string, total_calls bigint, total_cost_usd double, avg_latency_ms double")
 
 
+def refresh_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refresh's twelve check verdicts and whether it would release the report."""
+    return refresh.refresh_outcome(read_raw_events(spark, tables_dir))
+
+
 def export_raw_events_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the raw events to an embedded Derby table and read them back in 8 id ranges."""
     folder = run_dir(spark, "jdbc")

@@ -12,7 +12,8 @@ import os
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ..operators import marts, quality, reports, staging
 from ..operators.reports import DEFAULT_AS_OF, DEFAULT_LOOKBACK
@@ -59,3 +60,16 @@ def hourly_refresh(
         result.report = reports.team_cost_report(daily)
         result.report_total = reports.report_total(result.report)
     return result
+
+
+def refresh_outcome(raw: DataFrame) -> DataFrame:
+    """The twelve check verdicts of a refresh, each with whether the report would be produced.
+
+    ``report_produced`` is true exactly when every check has zero failures, which
+    is when the refresh releases alerts and the team report.  The window spans
+    only the twelve verdict rows.
+    """
+    daily = marts.daily_team_cost(staging.stage_events(raw), ordered=False)
+    verdicts = quality.fused_quality_verdicts(raw, daily)
+    produced = F.min(F.col("failures") == 0).over(Window.partitionBy())
+    return verdicts.withColumn("report_produced", produced)
