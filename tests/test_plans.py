@@ -78,3 +78,12 @@ def test_publish_views_counts_match_queries(spark, small_dir):
     counts = {r.view_name: r.row_count for r in jobs.publish_views(spark, small_dir).collect()}
     assert counts["stg_inference_events"] == jobs.staged_events(spark, small_dir).count()
     assert counts["fct_cost_anomalies"] == jobs.cost_anomalies(spark, small_dir).count()
+
+
+def test_refresh_outcome_matches_the_report_decision(spark, small_dir):
+    raw = read_raw_events(spark, small_dir)
+    dirty = refresh.refresh_outcome(raw).collect()
+    clean = refresh.refresh_outcome(_clean(raw)).collect()
+    assert len(dirty) == len(clean) == 12
+    assert not any(r.report_produced for r in dirty)
+    assert all(r.report_produced for r in clean) and all(r.failures == 0 for r in clean)
