@@ -6,13 +6,10 @@ from tokenledger.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", shuffle_partitions=4, app_name="tokenledger-tests")
+def spark(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[4]", shuffle_partitions=4, app_name="tokenledger-tests", checkpoint_dir=folder)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        import tempfile
-
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tokenledger-tests-"))
     yield session
 
 

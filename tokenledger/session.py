@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tokenledger") -> SparkSession:
-    return (
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tokenledger", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """``checkpoint_dir`` sets the shared folder for job outputs where the cluster names none."""
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -20,5 +23,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
