@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import materialize, read_documents, row_slices
+from .corpus import materialize, read_documents, row_slices, without_ids
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -196,3 +196,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = group_documents(read_documents(spark, tables_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def remove_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows that share a doc_id stay or go together; one whose doc_id is null stays.
+    """
+    groups = group_documents(docs)
+    return without_ids(docs, materialize(groups.where("doc_id <> component_id").select("doc_id")))
