@@ -15,7 +15,7 @@ from ..sources.tables import table_path
 #: Rows of ids that are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Rows that one task numbers.
-ROWS_PER_PART = 20_000
+ROWS_PER_PART = 4_000
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

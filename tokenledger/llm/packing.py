@@ -23,7 +23,7 @@ from .corpus import materialize, number_rows, read_documents, row_slices
 CAPACITY = 4_096
 END_ID = 1
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
@@ -68,8 +68,8 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int,
 class WordIds:
     """Token ids of words, remembered as packed 32-bit numbers.
 
-    The tokenizer drops white space and never joins what it separates, so a text's ids
-    are those of its words in a row.
+    The tokenizer lower-cases, drops white space and never joins what it separates, so a
+    text's ids are those of its lower-case words in a row.
     """
 
     def __init__(self, path: str):
@@ -77,17 +77,33 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text; a null text has none."""
+        # a capital sigma has two lower-case forms, of which the tokenizer knows one
+        split = [(t or "").replace("\u03a3", "\u03c3").lower().replace("\n", " ").split(" ") for t in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {}, set().union(*split)
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: set[str]) -> None:
+        ends = {w: w.rstrip(".,;:!?") for w in words if not w.isalpha()}
+        ended = {w: head for w, head in ends.items() if head != w and head.isalpha()}
+        whole = list({w for w in words if w not in ends}.union(ended.values()).difference(self.known))
+        rest = [w for w in ends if w not in ended] + list({w[len(head) :] for w, head in ended.items()}.difference(words, self.known))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(whole)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        packed = ids.tobytes()
+        self.known.update(zip(whole, map(packed.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))  # letters alone are one word each
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self.known.update((w, self.known[head] + self.known[w[len(head) :]]) for w, head in ended.items())
 
 
 _loaded: dict[str, WordIds] = {}
@@ -112,8 +128,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -
         end = np.array([END_ID], "<u4").tobytes()
         for rows in row_slices(batches):
             out = []
-            for i, text in enumerate(rows.column("text").to_pylist()):
-                ids = encoder.encode(text or "") + end
+            for i, ids in enumerate(encoder.encode(rows.column("text").to_pylist())):
+                ids += end
                 step = 4 * capacity
                 out += [(i, at // step, at // 4, min(step, len(ids) - at) // 4, zlib.crc32(ids[at : at + step])) for at in range(0, len(ids), step)]
             of, piece, start, length, crc = (np.array(x) for x in zip(*out))
