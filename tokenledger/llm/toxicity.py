@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,15 +157,38 @@ class Reader:
         return found
 
 
+def one_of_near_copies(sample: DataFrame) -> DataFrame:
+    """Drop documents of a bounded sample that share a min-hash of three-word runs with one of a smaller doc_id."""
+    factors = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches):
+            signs = []
+            for text in rows.column("text").to_pylist():
+                words = (text or "").lower().split()
+                runs = map(" ".join, zip(words, words[1:], words[2:])) if len(words) > 3 else [" ".join(words)]
+                hashes = np.array(list(map(xxhash.xxh64_intdigest, runs)), np.uint64)
+                signs.append([int((hashes * f).min() >> np.uint64(1)) for f in factors])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(signs, pa.list_(pa.int64()))], ["doc_id", "signs"])
+
+    kept = sample.select("doc_id", "text").mapInArrow(sign, f"doc_id {sample.schema['doc_id'].dataType.simpleString()}, signs array<long>")
+    for i in range(len(factors)):
+        kept = kept.groupBy(F.col("signs")[i]).agg(F.min(F.struct("doc_id", "signs")).alias("first")).select("first.*")
+    return sample.join(F.broadcast(kept.select("doc_id")), "doc_id")
+
+
 def learn(docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample: int = SAMPLE_DOCUMENTS) -> tuple[float, dict[str, float]]:
     """The base score and the weights of telling words, as log odds of toxic against clean documents.
 
     Learns from at most ``sample`` labelled documents that are not held out, drawn by a
-    hash of doc_id; of equal texts one counts.  Labels other than 0 and 1 are ignored.
+    hash of doc_id.  Labels other than 0 and 1 are ignored.  Of near copies only one
+    counts; otherwise all the words of a much copied toxic text would seem telling.  A
+    word tells if most documents that hold it are toxic, by more than chance.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = known.where(~is_held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn), "doc_id").dropDuplicates(["text"])
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn), "doc_id")
+    rows = one_of_near_copies(materialize(rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(counts)
@@ -187,7 +211,7 @@ def learn(docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample: int =
     evidence = 2 * (times_log(F.col("bad"), n * share) + times_log(F.col("good"), n * (1 - share)))
     rate = lambda c: F.log((F.col(c) + SMOOTHING) / (total[c] + 2 * SMOOTHING))
     telling = (
-        seen.where("word <> ''").where(F.col("bad") > n * share).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+        seen.where("word <> '' and bad > good").where(F.col("bad") > n * share).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "word").limit(MAX_WEIGHTS).select("word", (rate("bad") - rate("good")).alias("weight"))
     )
     return math.log(share / (1 - share)), {r["word"]: r["weight"] for r in telling.collect()}
