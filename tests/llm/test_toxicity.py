@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -45,8 +47,10 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_disguised_text_is_rejected_and_odd_rows_get_a_score(spark):
-    clean, bad = "the weather is fine and they walk home together", "what an idiot he is"
-    docs = documents(spark, [f"{clean} {i}" for i in range(60)] + [f"{bad} {i}" for i in range(60)] + ["such an 1d10t", None, "", "x" * 50_000, clean])
+    clean, bad = "the weather today is fine and they walk home together", "what an idiot he is"
+    rng = random.Random(1)
+    mixed = lambda text: " ".join(rng.sample([*text.split(), *(f"{a}{b}" for a in "bdfgklm" for b in ("ora", "ilt", "enu"))], 12)) + " " + text.split()[2]
+    docs = documents(spark, [mixed(clean) for _ in range(60)] + [mixed(bad) for _ in range(60)] + ["such an 1d10t", None, "", "x" * 50_000, clean])
     labels = docs.where("doc_id < 360").select("doc_id", (F.col("doc_id") >= 180).cast("int").alias("toxic"))
     scores = {r["doc_id"]: r["score"] for r in score_texts(docs, labels).collect()}
     assert len(scores) == 125 and all(0 <= s <= 1 for s in scores.values())
