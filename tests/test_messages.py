@@ -53,3 +53,12 @@ def test_quarantine_splits_every_message_once(spark, odd_dir):
 def test_late_arrival_shares_sum_to_one(spark, small_dir):
     rows = jobs.late_arrival_profile(spark, small_dir).collect()
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-12
+
+
+def test_only_a_single_json_object_counts(spark):
+    texts = ['{"event_ts":1000}', "{}", ' {"event_ts":1000} ', '{"event_ts":1000} xyz', '{"event_ts":1000}{"event_ts":2}', '{"event_ts":1000},{"event_ts":2}', "{'event_ts':1000}", "null", "[]", "1", "", None, '{"cost_usd":"NaN"}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.select("i", codec.is_json_object(rows["t"]).alias("object"), codec.parse_wire(rows["t"]).alias("wire")).orderBy("i").collect()
+    assert [r["object"] for r in got] == [True] * 3 + [False] * 9 + [True]
+    assert [r["wire"] and r["wire"]["event_ts"] for r in got] == [1000, None, 1000, *[None] * 10]
+    assert got[-1]["wire"]["cost_usd"] is None

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tokenledger import jobs
 from tokenledger.ml import features, models
 from tokenledger.operators.staging import stage_events
 from tokenledger.schemas import RAW_EVENTS_SCHEMA
@@ -79,3 +80,14 @@ def test_scoring_flags_an_injected_spike(spark):
     staged = stage_events(_raw(spark, rows))
     flagged = models.cost_anomaly_scoring(staged).where("is_anomaly").collect()
     assert [r.hourly_cost_usd for r in flagged] == [400.0]
+
+
+def test_every_pair_gets_a_forecast(spark, odd_dir):
+    staged = jobs.staged_events(spark, odd_dir)
+    pairs = staged.where("team is not null and model is not null").select("team", "model").distinct().count()
+    assert models.hourly_cost_forecast(staged).select("team", "model").distinct().count() == pairs
+
+
+def test_ordered_mart(spark, odd_dir):
+    rows = [(r.event_date, r.total_cost_usd) for r in jobs.daily_team_cost(spark, odd_dir).collect()]
+    assert rows == sorted(rows, reverse=True)

@@ -6,12 +6,15 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tokenledger import jobs
 from tokenledger.schemas import MESSAGE_SCHEMA
+from tokenledger.sources.tables import read_prices
 from tokenledger.streaming import ingest, late
 from tokenledger.streaming import jobs as stream_jobs
-from tokenledger.streaming.tables import read_latest
+from tokenledger.streaming.tables import read_inserted, read_latest
 
 BASE_S = 1_767_225_600  # 2026-01-01 00:00 UTC
 
@@ -126,6 +129,27 @@ def test_dedup_drops_byte_identical_repeats_across_batches(spark):
     assert spark.read.parquet(out).count() == 2
 
 
+def test_rows_in_any_order_over_several_batches_are_kept_once(spark, odd_dir, tmp_path):
+    """Messages and calls split into files that arrive newest first, with a restart in between."""
+    once = {"event_messages": jobs.stream_dedup_events, "call_log": jobs.stream_meter_calls}
+    for table, job in once.items():
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        time = "msg_ts" if table == "event_messages" else "started_at"
+        folder = str(tmp_path / table)
+        source, out, ck = f"{folder}/in", f"{folder}/out", f"{folder}/ck"
+        quarters = rows.withColumn("_quarter", F.ntile(4).over(Window.orderBy(F.desc(time))))
+        for i in range(4):
+            quarters.where(F.col("_quarter") == i + 1).drop("_quarter").coalesce(1).write.mode("append").parquet(source)
+            if i % 2:
+                stream = ingest.read_file_stream(spark, source, rows.schema, max_files_per_trigger=1)
+                start = stream_jobs.start_dedup_events if table == "event_messages" else stream_jobs.start_meter_calls
+                more = () if table == "event_messages" else (read_prices(spark, odd_dir),)
+                ingest.await_all([start(stream, *more, out, ck, trigger=None)])
+        expected = job(spark, odd_dir)
+        got = read_inserted(spark, out).select(*expected.columns)
+        assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
 def test_stream_metering_equals_batch(spark, small_dir):
     from tokenledger import jobs
 

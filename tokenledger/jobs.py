@@ -22,7 +22,7 @@ from .sources.storage import run_dir
 from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events
 from .streaming import ingest, late, windows
 from .streaming import jobs as stream_jobs
-from .streaming.tables import read_latest
+from .streaming.tables import read_inserted, read_latest
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,7 +408,7 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(root, "events")
     msgs = ingest.read_message_stream(spark, _messages_path(tables_dir))
     ingest.await_all([stream_jobs.start_dedup_events(msgs, out, os.path.join(root, "_checkpoint"), trigger=None)])
-    return spark.read.parquet(out)
+    return read_inserted(spark, out)
 
 
 def stream_running_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,7 +460,7 @@ def stream_meter_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
         calls, read_prices(spark, tables_dir), out, os.path.join(root, "_checkpoint"), trigger=None
     )
     ingest.await_all([q])
-    return spark.read.parquet(out)
+    return read_inserted(spark, out)
 
 
 # --- storage, publishing and refresh -------------------------------------------------

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import usd_sum
 
-#: HyperLogLog++ relative standard deviation; 5% error is five standard deviations.
-UNIQUE_USERS_RSD = 0.01
+#: Log2 of the sketch's registers: a standard error of 0.6%, and exact counts of small groups.
+UNIQUE_USERS_LOG2K = 14
 #: Greenwald-Khanna accuracy: rank error at most 1 / accuracy (0.05%).
 QUANTILE_ACCURACY = 2000
 #: Counters kept per task by the heavy-hitter sketch; estimate error is at most total / (counters + 1).
@@ -19,10 +19,10 @@ HEAVY_HITTER_COUNTERS = 1000
 HEAVY_HITTER_SHARE = 0.01
 
 
-def approx_daily_unique_users(staged: DataFrame, rsd: float = UNIQUE_USERS_RSD) -> DataFrame:
-    """Approximate distinct users per day and team with a HyperLogLog++ sketch."""
+def approx_daily_unique_users(staged: DataFrame, log2k: int = UNIQUE_USERS_LOG2K) -> DataFrame:
+    """Approximate distinct users per day and team with a HyperLogLog sketch."""
     return staged.groupBy("event_date", "team").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_unique_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2k))).alias("approx_unique_users")
     )
 
 

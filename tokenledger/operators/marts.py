@@ -32,7 +32,7 @@ def daily_team_cost(
     """
     lat = F.col("latency_ms")
     cost = F.col("cost_usd")
-    return (
+    mart = (
         staged.groupBy("event_date", "team", "model", "provider")
         .agg(
             F.count(F.lit(1)).alias("call_count"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_day_date, header_value, provider_of
+from ..sources.messages import is_json_object, json_object
 from .pricing import DEFAULT_MODEL, checked_prices, token_cost, with_rates
 
 UNKNOWN = "unknown"
@@ -51,8 +52,8 @@ def with_parsed_bodies(calls: DataFrame) -> DataFrame:
     Later columns read fields from these structs, so a body is never parsed
     again per extracted field.
     """
-    return calls.withColumn("_request", F.from_json(F.col("request_body"), REQUEST_SCHEMA)).withColumn(
-        "_response", F.from_json(F.col("response_body"), RESPONSE_SCHEMA)
+    return calls.withColumn("_request", json_object(F.col("request_body"), REQUEST_SCHEMA)).withColumn(
+        "_response", json_object(F.col("response_body"), RESPONSE_SCHEMA)
     )
 
 
@@ -104,7 +105,7 @@ def usage_columns():
 
 
 def parses_as_object(body="response_body"):
-    return F.json_object_keys(F.col(body)).isNotNull()
+    return is_json_object(F.col(body))
 
 
 def timing_columns():
@@ -122,7 +123,7 @@ def distinct_calls(df: DataFrame) -> DataFrame:
 def metered_columns(calls: DataFrame, prices: DataFrame, default_model: str = DEFAULT_MODEL) -> DataFrame:
     """Per logged row: the unpriced event fields of a successful call with a parseable reply.
 
-    Keeps ``started_at`` so a stream can bound its deduplication state by log time.
+    Keeps ``started_at``, by whose day a stream stores its events.
     """
     ok = with_parsed_bodies(calls.where(is_success(F.col("status_code")) & parses_as_object()))
     return resolve_models(ok, prices, default_model).select(
@@ -135,8 +136,11 @@ def metered_columns(calls: DataFrame, prices: DataFrame, default_model: str = DE
     )
 
 
-def price_metered(metered: DataFrame, prices: DataFrame) -> DataFrame:
-    """Price metered calls by their billed model, exactly as named, and derive the provider."""
+def price_metered(metered: DataFrame, prices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Price metered calls by their billed model, exactly as named, and derive the provider.
+
+    Columns named in ``keep`` are passed on.
+    """
     priced = with_rates(metered, prices)
     cost = token_cost(F.col("input_tokens"), F.col("output_tokens"), F.col("input_rate"), F.col("output_rate"))
     return priced.select(
@@ -152,6 +156,7 @@ def price_metered(metered: DataFrame, prices: DataFrame) -> DataFrame:
         F.round(cost, 8).cast("double").alias("cost_usd"),
         "latency_ms",
         "request_id",
+        *keep,
     )
 
 

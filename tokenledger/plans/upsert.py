@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import marts, staging
-from ..sources.storage import read_text, write_text
+from ..sources.storage import path_exists, read_text, write_text
 
 DAILY_SCHEMA = (
     "event_date timestamp, team string, model string, provider string, call_count bigint, "
@@ -71,10 +71,9 @@ class DailyMartStore:
 
     def read(self) -> DataFrame:
         """The stored mart; an empty mart before the first merge that touched a day."""
-        try:
+        if path_exists(self.spark, self.table):
             return self.spark.read.parquet(self.table).drop("day")
-        except Exception:
-            return self.spark.createDataFrame([], DAILY_SCHEMA)
+        return self.spark.createDataFrame([], DAILY_SCHEMA)
 
 
 def id_cut_points(raw: DataFrame, increments: int) -> list[int]:

@@ -37,9 +37,22 @@ def message_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
+def json_object(text: Column, schema: T.StructType | str) -> Column:
+    """The text as a struct if it is one JSON object and nothing else, or NULL.
+
+    ``schema`` may be a list of fields as in SQL.
+
+    Spark stops reading after the first value.  Inside an array, whatever follows it
+    is an error or a second element, and neither counts as an object.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>" if isinstance(schema, str) else T.ArrayType(schema), options)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (``{}`` included)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is a JSON object (``{}`` included) and nothing else."""
+    return json_object(text, T.StructType([T.StructField("any", T.VariantType())])).isNotNull()
 
 
 def _typed_field(parsed: Column, name: str) -> Column:
@@ -51,7 +64,7 @@ def _typed_field(parsed: Column, name: str) -> Column:
 
 def parse_wire(text: Column) -> Column:
     """The message text parsed once into the wire struct."""
-    return F.from_json(text, WIRE_SCHEMA)
+    return json_object(text, WIRE_SCHEMA)
 
 
 def typed_fields(parsed: str = "_wire") -> list[Column]:

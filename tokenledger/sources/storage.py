@@ -57,6 +57,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small text file (a marker or a saved position) on the shared file system."""
     fs, p, _ = _hadoop_path(spark, path)

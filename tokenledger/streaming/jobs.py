@@ -17,14 +17,9 @@ from ..operators.metering import metered_columns, price_metered
 from ..schemas import EVENT_FIELDS
 from ..sources.messages import is_json_object, message_text, with_decoded_fields
 from .ingest import LATENESS, TRIGGER_INTERVAL, with_trigger
-from .tables import day_versioned_sink, read_day_versioned, replace_rows, versioned_sink
+from .tables import KEY, PART, day_versioned_sink, insert_once_sink, read_day_versioned, replace_rows, versioned_sink
 from .windows import sliding_team_cost, user_sessions
 
-#: How long a repeated message is still recognised, in event time.
-DEDUP_HORIZON = "24 hours"
-#: How long a repeated call-log row is still recognised, in log time.
-CALL_DEDUP_HORIZON = "24 hours"
-
 RUNNING_TEAM_SCHEMA = "team string, calls bigint, total_cost_usd double, last_event_ts bigint"
 HOURLY_UPSERT_SCHEMA = "event_hour timestamp, team string, model string, call_count bigint, total_cost_usd double, day string"
 
@@ -39,22 +34,27 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None, m
     return with_trigger(writer, trigger).start()
 
 
-def start_dedup_events(
-    messages: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER_INTERVAL, horizon: str = DEDUP_HORIZON
-) -> StreamingQuery:
+def _day(time: str):
+    """UTC day of a timestamp, as a folder name."""
+    return F.coalesce(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int")).cast("string"), F.lit("none"))
+
+
+def start_dedup_events(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Drop producer retries: byte-identical messages become one decoded event.
 
     Only JSON-object messages with an event time are kept.  The key is the SHA-256
-    of the message bytes, and dedup state lives for ``horizon`` of event time, so
-    it is bounded however long the stream runs.
+    of the message bytes; the stored table itself tells which were seen, so an event
+    is neither lost nor repeated, whatever its delay.
     """
-    text = message_text("value")
-    decoded = with_decoded_fields(
-        messages, text, [F.sha2(F.col("value"), 256).alias("_key"), is_json_object(text).alias("_obj")]
-    ).withColumn("event_at", F.timestamp_seconds(event_seconds("event_ts")))
-    kept = decoded.where(F.col("_obj") & F.col("event_ts").isNotNull())
-    deduped = kept.withWatermark("event_at", horizon).dropDuplicatesWithinWatermark(["_key"])
-    return _file_sink(deduped.select(*EVENT_FIELDS, "event_at"), path, checkpoint, trigger)
+
+    def decoded(batch: DataFrame) -> DataFrame:
+        text = message_text("value")
+        rows = with_decoded_fields(batch, text, [F.sha2(F.col("value"), 256).alias(KEY), is_json_object(text).alias("_obj")])
+        rows = rows.where(F.col("_obj") & F.col("event_ts").isNotNull()).withColumn("event_at", F.timestamp_seconds(event_seconds("event_ts")))
+        return rows.select(*EVENT_FIELDS, "event_at", KEY, _day("event_at").alias(PART))
+
+    writer = messages.writeStream.foreachBatch(insert_once_sink(path, decoded)).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def start_running_team_cost(
@@ -140,13 +140,16 @@ def start_meter_calls(
     path: str,
     checkpoint: str,
     trigger: str | None = TRIGGER_INTERVAL,
-    horizon: str = CALL_DEDUP_HORIZON,
 ) -> StreamingQuery:
     """Meter the call log continuously, emitting each successful call's priced event once.
 
-    Repeated log rows are dropped by ``call_id`` with state bounded by ``horizon``
-    of log time; the price list is a static table joined by broadcast.
+    A call is known by ``call_id`` and the day it started; log rows that repeat one in
+    the stored table are dropped, whatever their delay.
     """
-    metered = metered_columns(calls, prices)
-    once = metered.withWatermark("started_at", horizon).dropDuplicatesWithinWatermark(["call_id"])
-    return _file_sink(price_metered(once, prices), path, checkpoint, trigger)
+
+    def metered(batch: DataFrame) -> DataFrame:
+        keyed = metered_columns(batch, prices).withColumn(KEY, F.col("call_id")).withColumn(PART, _day("started_at"))
+        return price_metered(keyed, prices, keep=(KEY, PART))
+
+    writer = calls.writeStream.foreachBatch(insert_once_sink(path, metered)).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()

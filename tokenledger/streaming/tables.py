@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import usd_sum
+from ..sources.storage import path_exists
 
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
@@ -98,9 +99,51 @@ def versioned_sink(
     return write
 
 
-BATCHES = "_batches"
-#: Folder partition of the day-versioned tables; the day also stays a column in the files.
+#: Folder partition of tables stored by day.
 PART = "part_day"
+#: Folder partition of a batch in insert-only tables.
+BATCH = "part_batch"
+KEY = "_key"
+
+
+def insert_once_sink(root: str, prepare: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each keyed row once, however late it or its copies arrive.
+
+    ``prepare`` turns a micro-batch into rows with a ``_key`` and a ``part_day``.  Copies
+    share their day, so a batch is compared only with what earlier batches stored for
+    the days it touches; nothing is kept in streaming state.  A retried batch replaces
+    its own files.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = prepare(batch).dropDuplicates([PART, KEY]).persist()
+        try:
+            folders = [f"{root}/{PART}={r[0]}" for r in new.select(PART).distinct().collect()]
+            stored = [f for f in folders if path_exists(spark, f)]
+            rows = new
+            if stored:
+                old = spark.read.option("basePath", root).parquet(*stored).where(F.col(BATCH) < batch_id)
+                rows = new.join(old.select(F.col(PART).cast("string").alias(PART), KEY), [PART, KEY], "left_anti")
+            (
+                rows.withColumn(BATCH, F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PART, BATCH)
+                .parquet(root)
+            )
+        finally:
+            new.unpersist()
+
+    return write
+
+
+def read_inserted(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of an insert-only table."""
+    return spark.read.parquet(root).drop(KEY, PART, BATCH)
+
+
+BATCHES = "_batches"
 
 
 def _day_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[str, int]:
