@@ -32,7 +32,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäçèéêëìíîïñòóôöùú
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c", "¡": "i",
-}
+}
 #: Characters that may be put between the letters of a word.
 FILLERS = " .-_*~'`^"
 SWAP, KEEP, REPEAT, FILL = math.log(0.2), math.log(0.002), math.log(0.05), math.log(0.7)
@@ -213,7 +213,7 @@ def learn(docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample: int =
     telling = (
         seen.where("word <> '' and bad > good").where(F.col("bad") > n * share).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "word").limit(MAX_WEIGHTS).select("word", (rate("bad") - rate("good")).alias("weight"))
-    )
+    )
     return math.log(share / (1 - share)), {r["word"]: r["weight"] for r in telling.collect()}
 
 
