@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from tokenledger import jobs
-from tokenledger.operators import marts, staging
+from tokenledger.operators import marts, quality, staging
 from tokenledger.plans import archive, refresh, upsert
 from tokenledger.sources.tables import read_raw_events
 
@@ -26,6 +26,36 @@ def test_failed_check_withholds_report_but_publishes_marts(spark, small_dir):
     assert spark.sql("SELECT count(*) FROM fct_cost_by_team_daily").first()[0] > 0
 
 
+def test_refresh_stores_its_verdicts(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    result = refresh.hourly_refresh(read_raw_events(spark, small_dir), folder)
+    assert set(spark.read.parquet(os.path.join(folder, "check_verdicts")).collect()) == set(result.verdicts)
+
+
+def test_staged_row_without_cost_fails_its_check(spark, small_dir):
+    raw = _clean(read_raw_events(spark, small_dir))
+    staged = staging.stage_events(raw)
+    broken = staged.withColumn("cost_usd", F.when(F.col("id") != staged.first()["id"], F.col("cost_usd")))
+    failed = quality.quality_verdicts(raw, broken, marts.daily_team_cost(staged)).where("failures > 0").collect()
+    assert [(r.relation, r.column_name) for r in failed] == [("stg_inference_events", "cost_usd")]
+
+
+def test_merge_after_a_stop_counts_nothing_twice(spark, odd_dir, monkeypatch):
+    raw = read_raw_events(spark, odd_dir)
+    store = upsert.DailyMartStore(spark, tempfile.mkdtemp(prefix="upsert-"))
+    first, second, last = upsert.id_cut_points(raw, 3)
+    store.merge(raw, first)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "_record", lambda upto: None)  # the job ends between write and record
+        store.merge(raw, last)
+    store.merge(raw, second)
+    seen = staging.stage_events(raw.where(F.col("id") <= second)).count()
+    kept = store.spark.read.parquet(store.totals).agg(F.sum("calls")).first()[0]
+    assert kept == seen
+    store.merge(raw, last)
+    assert store.read().agg(F.sum("call_count")).first()[0] == staging.stage_events(raw.where("id is not null")).count()
+
+
 def test_passing_refresh_reports_and_alerts(spark, small_dir):
     raw = _clean(read_raw_events(spark, small_dir))
     result = refresh.hourly_refresh(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tokenledger import jobs
 from tokenledger.schemas import MESSAGE_SCHEMA
-from tokenledger.sources.tables import read_prices
+from tokenledger.sources.tables import read_messages, read_prices
 from tokenledger.streaming import ingest, late
 from tokenledger.streaming import jobs as stream_jobs
 from tokenledger.streaming.tables import read_inserted, read_latest
@@ -48,7 +48,7 @@ def test_late_row_filter_lags_one_batch(spark):
     batches = [[_msg(0, 10), _msg(1, 70)], [_msg(2, 600)], [_msg(3, 20)], [_msg(4, 30), _msg(5, 660)]]
     _write_batches(spark, src, batches)
     paths = ingest.IngestPaths(os.path.join(root, "out"))
-    qs = ingest.start_ingest(spark, src, paths, trigger=None, max_files_per_trigger=1)
+    qs = ingest.start_ingest(spark, src, paths, trigger=None, max_files_per_trigger=1, raw_columns=("msg_ts", *ingest.RAW_COLUMNS))
     ingest.await_all(qs)
     raw = spark.read.parquet(paths.raw_table)
     assert raw.count() == 6
@@ -56,14 +56,24 @@ def test_late_row_filter_lags_one_batch(spark):
     wins = {(r.window_start.timestamp() - BASE_S): r.call_count for r in spark.read.parquet(paths.window_table).collect()}
     assert wins == {0: 2, 60: 1}  # 20 s still counted; 30 s dropped; the tail is never emitted
 
-    # The report, replayed with one batch per file, names exactly the dropped row.
-    msgs = spark.createDataFrame([m for b in batches for m in b], MESSAGE_SCHEMA)
-    stamped = msgs.withColumn(
-        "msg_ts", F.timestamp_seconds(F.lit(BASE_S) + F.when(F.col("msg_offset") <= 1, 0).when(F.col("msg_offset") == 2, 30)
-                                      .when(F.col("msg_offset") == 3, 60).otherwise(90))
-    )
-    report = late.late_rows(stamped).collect()
-    assert [r.msg_offset for r in report] == [4]
+    assert [r.msg_offset for r in late.late_rows(raw, spark.read.parquet(paths.window_table)).collect()] == [4]
+
+
+def test_closed_windows_and_late_rows_make_up_the_raw_table(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="late-")
+    topic, paths = os.path.join(root, "topic"), ingest.IngestPaths(os.path.join(root, "ingest"))
+    messages = read_messages(spark, small_dir)
+    parts = late.arrival_slices(messages, 3)
+    assert sum(p.count() for p in parts) == messages.count()
+    for part in (parts[1], parts[0], parts[2]):  # the first part comes late
+        part.write.mode("append").parquet(topic)
+        ingest.await_all(ingest.start_ingest(spark, topic, paths, trigger=None, raw_columns=("msg_ts", *ingest.RAW_COLUMNS)))
+    raw, windows = spark.read.parquet(paths.raw_table), spark.read.parquet(paths.window_table)
+    found = late.late_rows(raw, windows)
+    end = raw.agg(F.max("event_at") - F.expr("INTERVAL 2 MINUTES")).first()[0]
+    closed = raw.where(F.date_trunc("minute", "event_at") + F.expr("INTERVAL 1 MINUTE") <= F.lit(end)).count()
+    assert 0 < found.count() == closed - windows.agg(F.sum("call_count")).first()[0]
+    assert found.join(raw, ["msg_partition", "msg_offset"], "left_anti").isEmpty()
 
 
 def test_raw_stream_restarts_without_loss_or_repeats(spark):

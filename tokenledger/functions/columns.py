@@ -6,7 +6,7 @@ every bucket is a UTC bucket whatever the session time zone is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
@@ -91,10 +91,21 @@ MONEY = "decimal(38,18)"
 
 
 def money(c: Column | str) -> Column:
-    """A USD amount as an exact decimal (its shortest decimal form); NaN or infinity become NULL."""
+    """A USD amount as an exact decimal (its shortest decimal form); NULL where it has none (see ``usd_sum``)."""
     return col_of(c).try_cast(MONEY)
 
 
-def usd_sum(c: Column | str) -> Column:
-    """Exact, order-independent sum of USD amounts, returned as a double; NULL when all inputs are NULL."""
-    return F.sum(money(c)).cast("double")
+def usd_sum(c: Column | str, over: WindowSpec | None = None, digits: int | None = None) -> Column:
+    """Exact, order-independent sum of USD amounts, returned as a double; NULL when all inputs are NULL.
+
+    With ``over`` it is a window sum; ``digits`` rounds the exact sum half away from
+    zero.  NaN, infinity and amounts of 10^20 or more have no exact form; they show in
+    the sum instead of being skipped.
+    """
+    amount = col_of(c)
+    exact = F.sum(money(amount))
+    beyond = F.sum(F.when(~(F.abs(amount) < F.lit(1e20)), amount.cast("double")))
+    if over is not None:
+        exact, beyond = exact.over(over), beyond.over(over)
+    total = (exact if digits is None else F.round(exact, digits)).cast("double")
+    return F.when(beyond.isNull(), total).otherwise(beyond + F.coalesce(total, F.lit(0.0)))

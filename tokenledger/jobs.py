@@ -8,12 +8,14 @@ Parameters keep the defaults documented on the operators.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ml import models
 from .operators import analytics, approx, marts, messages, metering, pricing, quality, reports, staging
+from .operators.reports import DEFAULT_AS_OF, DEFAULT_LOOKBACK
 from .plans import archive, publish, refresh, upsert
 from .schemas import CALL_LOG_SCHEMA, RAW_EVENTS_SCHEMA
 from .sources import jdbc
@@ -80,14 +82,18 @@ def distinct_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------------
 
 
-def recent_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagged anomaly hours at or after an hour before 2026-03-02 00:00 UTC, highest ratio first."""
-    return reports.recent_anomalies(marts.cost_anomalies(_staged(spark, tables_dir)))
+def recent_anomalies(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = DEFAULT_LOOKBACK
+) -> DataFrame:
+    """Flagged anomaly hours at or after ``lookback`` before ``as_of``, highest ratio first."""
+    return reports.recent_anomalies(marts.cost_anomalies(_staged(spark, tables_dir), ordered=False), as_of, lookback)
 
 
-def alert_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_count(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = DEFAULT_LOOKBACK
+) -> DataFrame:
     """Number of rows the recent-anomaly alert list returns."""
-    return reports.alert_count(recent_anomalies(spark, tables_dir))
+    return reports.alert_count(recent_anomalies(spark, tables_dir, as_of, lookback))
 
 
 def team_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +155,8 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve declared not-null and uniqueness checks with failure counts."""
     raw = read_raw_events(spark, tables_dir)
-    return quality.fused_quality_verdicts(raw, marts.daily_team_cost(staging.stage_events(raw)))
+    staged = staging.stage_events(raw)
+    return quality.quality_verdicts(raw, staged, marts.daily_team_cost(staged, ordered=False))
 
 
 def duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,9 +404,18 @@ def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(_ingest(spark, tables_dir).window_table).select(*windows.WINDOW_COLUMNS)
 
 
-def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages the minute-window stream drops as late, with the watermark that dropped them."""
-    return late.late_rows(read_messages(spark, tables_dir))
+def stream_late_data(spark: SparkSession, tables_dir: str, runs: int = 8) -> DataFrame:
+    """Messages that reached the raw event table but came too late for their minute window.
+
+    Replays the captured topic in order of arrival: each of ``runs`` parts is added to
+    the topic and then ingested, as by a job that is started from time to time.
+    """
+    root = run_dir(spark, "late")
+    topic, paths = os.path.join(root, "topic"), ingest.IngestPaths(os.path.join(root, "ingest"))
+    for part in late.arrival_slices(read_messages(spark, tables_dir), runs):
+        part.write.mode("append").parquet(topic)
+        ingest.await_all(ingest.start_ingest(spark, topic, paths, trigger=None, raw_columns=("msg_ts", *ingest.RAW_COLUMNS)))
+    return late.late_rows(spark.read.parquet(paths.raw_table), spark.read.parquet(paths.window_table))
 
 
 def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,9 +496,11 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.published_row_counts(spark, names)
 
 
-def hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_refresh(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = DEFAULT_LOOKBACK
+) -> DataFrame:
     """The team cost report of a refresh, or no rows when a check fails."""
-    result = refresh.hourly_refresh(read_raw_events(spark, tables_dir), run_dir(spark, "refresh"))
+    result = refresh.hourly_refresh(read_raw_events(spark, tables_dir), run_dir(spark, "refresh"), as_of, lookback)
     if result.report is not None:
         return result.report
     return spark.createDataFrame([], "team string, total_calls bigint, total_cost_usd double, avg_latency_ms double")

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day_date, money, usd_sum
-from ..sources.storage import materialize
+from ..functions.columns import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day_date, usd_sum
 from .marts import hourly_cost
 
+#: Width of a latency band, within which exact percentiles sort values.
+BAND_MS = 100
+
 #: Vendors that get their own column in the team pivot, in column order.
 PIVOT_PROVIDERS = ("openai", "anthropic", "xai", "groq")
 
@@ -41,7 +43,7 @@ def feature_cost_breakdown(staged: DataFrame) -> DataFrame:
         usd_sum("cost_usd").alias("total_cost_usd"),
         F.avg("latency_ms").alias("avg_latency_ms"),
     )
-    team_total = F.sum(money("total_cost_usd")).over(Window.partitionBy("team")).cast("double")
+    team_total = usd_sum("total_cost_usd", over=Window.partitionBy("team"))
     return per_feature.withColumn(
         "share_of_team_cost", F.when(team_total != 0, F.col("total_cost_usd") / team_total)
     )
@@ -68,7 +70,7 @@ def team_spend_share(staged: DataFrame) -> DataFrame:
     """Each team's share of each day's spend and its dense rank that day."""
     per_team = staged.groupBy("event_date", "team").agg(usd_sum("cost_usd").alias("cost_usd"))
     day = Window.partitionBy("event_date")
-    day_total = F.sum(money("cost_usd")).over(day).cast("double")
+    day_total = usd_sum("cost_usd", over=day)
     return per_team.select(
         "event_date",
         "team",
@@ -168,7 +170,7 @@ def month_to_date_spend(staged: DataFrame) -> DataFrame:
     )
     return (
         daily.withColumn("_month", month)
-        .withColumn("mtd_cost_usd", F.sum(money("day_cost_usd")).over(running).cast("double"))
+        .withColumn("mtd_cost_usd", usd_sum("day_cost_usd", over=running))
         .select("team", "event_date", "day_cost_usd", "mtd_cost_usd")
     )
 
@@ -197,23 +199,25 @@ PERCENTILES = (("p50", 50), ("p90", 90), ("p99", 99))
 def exact_latency_percentiles(staged: DataFrame) -> DataFrame:
     """Exact nearest-rank p50, p90 and p99 of positive latencies per model.
 
-    Latencies are first counted per (model, value); the running count then runs
-    over distinct values only.  A model's window partition is bounded by the
-    number of distinct latency values (hundredths of a millisecond up to the call
-    timeout), not by its number of calls.
+    Latencies are first counted per (model, value), then per (model, band of
+    ``BAND_MS``).  Running counts over the bands tell how many calls lie below each, so
+    values are only ever sorted within one band: no task sorts all values of a model.
     """
     values = (
         staged.where(F.col("latency_ms") > 0)
-        .groupBy("model", "latency_ms")
+        .groupBy("model", F.floor(F.col("latency_ms") / BAND_MS).alias("_band"), "latency_ms")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    by_model = Window.partitionBy("model")
-    running = by_model.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = values.select(
-        "model",
-        "latency_ms",
-        F.sum("_n").over(running).alias("_cum"),
-        F.sum("_n").over(by_model).alias("_calls"),
+    by_model = Window.partitionBy("_model")
+    below = by_model.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (
+        values.groupBy(F.col("model").alias("_model"), F.col("_band").alias("_at"))
+        .agg(F.sum("_n").alias("_size"))
+        .select("_model", "_at", F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_below"), F.sum("_size").over(by_model).alias("_calls"))
+    )
+    in_band = Window.partitionBy("model", "_band").orderBy("latency_ms")
+    ranked = values.join(bands, F.col("model").eqNullSafe(F.col("_model")) & (F.col("_band") == F.col("_at"))).select(
+        "model", "latency_ms", "_calls", (F.col("_below") + F.sum("_n").over(in_band)).alias("_cum")
     )
     return ranked.groupBy("model").agg(
         F.first("_calls").alias("calls"),
@@ -227,51 +231,43 @@ def exact_latency_percentiles(staged: DataFrame) -> DataFrame:
 def user_activity_sessions(staged: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each user's calls, split where calls are more than ``gap_minutes`` apart.
 
-    Built for skew: events are first aggregated per (user, second, feature), so a
-    window partition over (user, UTC day) holds at most one day's seconds.  The
-    gap across midnight is resolved on a per-(user, day) summary whose windows
-    hold one row per active day.  The per-second table feeds both the detail and
-    the summary branch, so it is materialised once in the checkpoint folder.  The final grouping by session aggregates
-    partially, so even a session spanning weeks costs one row per task.
+    Built for skew: each user's day is first cut into pieces at its own gaps, over one
+    row per active second and feature.  Pieces are then joined across midnight, where
+    one user has a few rows a day however many calls.
     """
     gap = gap_minutes * 60
-    per_second = materialize(
+    sec = F.unix_seconds("event_at")
+    in_day = Window.partitionBy("user_id", "_day").orderBy("_sec")
+    opens = F.when(F.col("_sec") - F.lag("_sec").over(in_day) > gap, F.col("_sec"))
+    pieces = (
         staged.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", F.unix_seconds("event_at").alias("sec"), "feature")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(money("cost_usd")).alias("_cost"))
-        .withColumn("day", F.floor(F.col("sec") / SECONDS_PER_DAY))
-    )
-    in_day = Window.partitionBy("user_id", "day").orderBy("sec")
-    prev_sec = F.lag("sec").over(in_day)
-    local = per_second.withColumn("_local_start", F.when(F.col("sec") - prev_sec > gap, F.col("sec"))).withColumn(
-        "_running_start",
-        F.max("_local_start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    days = local.groupBy("user_id", "day").agg(
-        F.min("sec").alias("_first"), F.max("sec").alias("_last"), F.max("_local_start").alias("_last_local")
-    )
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    prev_last = F.lag("_last").over(by_day)
-    days = days.withColumn(
-        "_opens", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), F.col("_first"))
-    ).withColumn("_latest_start", F.coalesce("_last_local", "_opens"))
-    carried = F.last("_latest_start", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    days = days.withColumn("_day_start", F.coalesce("_opens", carried)).select("user_id", "day", "_day_start")
-    sessions = local.join(days, ["user_id", "day"]).withColumn(
-        "_session", F.coalesce("_running_start", "_day_start")
+        .groupBy("user_id", F.floor(sec / SECONDS_PER_DAY).alias("_day"), sec.alias("_sec"), "feature")
+        .agg(F.count(F.lit(1)).alias("_n"), usd_sum("cost_usd").alias("_cost"))
+        .withColumn("_opens", opens)
+        .withColumn("_piece", F.max("_opens").over(in_day))
+        .groupBy("user_id", "_day", "_piece")
+        .agg(
+            F.min("_sec").alias("_first"),
+            F.max("_sec").alias("_last"),
+            F.sum("_n").alias("_n"),
+            usd_sum("_cost").alias("_cost"),
+            F.collect_set("feature").alias("_features"),
+        )
     )
-    return sessions.groupBy("user_id", "_session").agg(
-        F.timestamp_seconds(F.max("sec")).alias("session_end"),
-        F.sum("_n").alias("calls"),
-        F.sum("_cost").cast("double").alias("cost_usd"),
-        F.count_distinct("feature").alias("distinct_features"),
-    ).select(
-        "user_id",
-        F.timestamp_seconds("_session").alias("session_start"),
-        "session_end",
-        "calls",
-        "cost_usd",
-        "distinct_features",
+    by_user = Window.partitionBy("user_id").orderBy("_first")
+    before = F.lag("_last").over(by_user)
+    starts = F.when(before.isNull() | (F.col("_first") - before > gap), F.col("_first"))
+    return (
+        pieces.withColumn("_starts", starts)
+        .withColumn("_session", F.max("_starts").over(by_user))
+        .groupBy("user_id", "_session")
+        .agg(
+            F.timestamp_seconds(F.max("_last")).alias("session_end"),
+            F.sum("_n").alias("calls"),
+            usd_sum("_cost").alias("cost_usd"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("_features")))).cast("long").alias("distinct_features"),
+        )
+        .select("user_id", F.timestamp_seconds("_session").alias("session_start"), "session_end", "calls", "cost_usd", "distinct_features")
     )
 
 

@@ -1,15 +1,16 @@
 """Cost marts built from the staged events.
 
 USD amounts are summed as exact decimals and returned as doubles, so totals do
-not depend on summation order or partitioning.  Every mart is a single
-``groupBy().agg()`` over the staged view, so Spark
-aggregates partially on the map side before the shuffle; a team or service
+not depend on summation order or partitioning.  Spark aggregates partially on the
+map side before each shuffle; a team or service
 account that holds a large share of the rows collapses to one partial row per
 task before it is exchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,32 +21,59 @@ FAST_MS = 500
 SLOW_MS = 2000
 
 
+#: The finest grain from which every mart can be built.
+USAGE_KEYS = ("event_hour", "event_date", "team", "model", "provider", "user_id", "feature")
+
+
+def usage_totals(staged: DataFrame, keys: Sequence[str] = USAGE_KEYS, fast_ms: float = FAST_MS, slow_ms: float = SLOW_MS) -> DataFrame:
+    """Additive totals per ``keys``: calls, cost, tokens, latency, and cost of fast and slow calls.
+
+    Totals of several sets of events may be put together and summed up again, so
+    stored totals serve every mart without another look at the events.
+    """
+    lat, cost = F.col("latency_ms"), F.col("cost_usd")
+    return staged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("calls"),
+        usd_sum("cost_usd").alias("cost_usd"),
+        F.sum(F.col("input_tokens").cast("long")).alias("input_tokens"),
+        F.sum(F.col("output_tokens").cast("long")).alias("output_tokens"),
+        F.sum(lat).alias("latency_ms"),
+        F.min(lat).alias("min_latency_ms"),
+        F.max(lat).alias("max_latency_ms"),
+        usd_sum(F.when(lat < fast_ms, cost).otherwise(F.lit(0.0))).alias("fast_cost_usd"),
+        usd_sum(F.when(lat > slow_ms, cost).otherwise(F.lit(0.0))).alias("slow_cost_usd"),
+    )
+
+
 def daily_team_cost(
     staged: DataFrame, fast_ms: float = FAST_MS, slow_ms: float = SLOW_MS, ordered: bool = True
 ) -> DataFrame:
     """Daily spend mart per event_date, team, model and provider.
 
     Latency statistics use staged latencies, where a missing latency is 0 and so
-    counts as a fast call.  Exact distinct users and features are planned by
-    Spark as one Expand, deduplicated map-side before the shuffle.  Rows are
-    ordered by day, newest first, then by cost, highest first.
+    counts as a fast call.  Events are summed up per user and feature first, so the
+    distinct counts see few rows.  Rows are ordered by day, newest first, then by
+    cost, highest first.
     """
-    lat = F.col("latency_ms")
-    cost = F.col("cost_usd")
+    return daily_mart(usage_totals(staged, USAGE_KEYS[1:], fast_ms, slow_ms), ordered)
+
+
+def daily_mart(usage: DataFrame, ordered: bool = True) -> DataFrame:
+    """The mart of :func:`daily_team_cost` from usage totals."""
     mart = (
-        staged.groupBy("event_date", "team", "model", "provider")
+        usage.groupBy("event_date", "team", "model", "provider")
         .agg(
-            F.count(F.lit(1)).alias("call_count"),
+            F.sum("calls").alias("call_count"),
             usd_sum("cost_usd").alias("total_cost_usd"),
-            F.sum(F.col("input_tokens").cast("long")).alias("total_input_tokens"),
-            F.sum(F.col("output_tokens").cast("long")).alias("total_output_tokens"),
-            F.avg(lat).alias("avg_latency_ms"),
-            F.min(lat).alias("min_latency_ms"),
-            F.max(lat).alias("max_latency_ms"),
+            F.sum("input_tokens").alias("total_input_tokens"),
+            F.sum("output_tokens").alias("total_output_tokens"),
+            (F.sum("latency_ms") / F.sum("calls")).alias("avg_latency_ms"),
+            F.min("min_latency_ms").alias("min_latency_ms"),
+            F.max("max_latency_ms").alias("max_latency_ms"),
             F.count_distinct("user_id").alias("unique_users"),
             F.count_distinct("feature").alias("unique_features"),
-            usd_sum(F.when(lat < fast_ms, cost).otherwise(F.lit(0.0))).alias("fast_response_cost_usd"),
-            usd_sum(F.when(lat > slow_ms, cost).otherwise(F.lit(0.0))).alias("slow_response_cost_usd"),
+            usd_sum("fast_cost_usd").alias("fast_response_cost_usd"),
+            usd_sum("slow_cost_usd").alias("slow_response_cost_usd"),
         )
         .select(
             "event_date",
@@ -78,12 +106,17 @@ def model_efficiency(staged: DataFrame, ordered: bool = True) -> DataFrame:
     ``tokens_per_second`` is a ratio of means.  Both round half away from zero and
     are NULL for a zero divisor.  Ordered by cost per 1,000 tokens, NULLs last.
     """
-    grouped = staged.groupBy("model", "provider").agg(
-        F.count(F.lit(1)).alias("total_calls"),
+    return efficiency_mart(usage_totals(staged, ("team", "model", "provider")), ordered)
+
+
+def efficiency_mart(usage: DataFrame, ordered: bool = True) -> DataFrame:
+    """The mart of :func:`model_efficiency` from usage totals."""
+    grouped = usage.groupBy("model", "provider").agg(
+        F.sum("calls").alias("total_calls"),
         usd_sum("cost_usd").alias("total_cost_usd"),
-        F.avg("latency_ms").alias("avg_latency_ms"),
-        F.sum(F.col("output_tokens").cast("long")).alias("total_output_tokens"),
-        F.avg("output_tokens").alias("_avg_output_tokens"),
+        (F.sum("latency_ms") / F.sum("calls")).alias("avg_latency_ms"),
+        F.sum("output_tokens").alias("total_output_tokens"),
+        (F.sum("output_tokens") / F.sum("calls")).alias("_avg_output_tokens"),
         F.count_distinct("team").alias("teams_using_model"),
     )
     agg = grouped.select(
@@ -114,6 +147,15 @@ def hourly_cost(staged: DataFrame) -> DataFrame:
     )
 
 
+def hourly_mart(usage: DataFrame) -> DataFrame:
+    """The rows of :func:`hourly_cost` from usage totals."""
+    return usage.groupBy("event_hour", "team", "model").agg(
+        F.sum("calls").alias("call_count"),
+        usd_sum("cost_usd").alias("hourly_cost_usd"),
+        (F.sum("latency_ms") / F.sum("calls")).alias("avg_latency_ms"),
+    )
+
+
 def cost_baseline(hourly: DataFrame) -> DataFrame:
     """Mean, sample standard deviation and maximum of hourly cost per team and model."""
     return hourly.groupBy("team", "model").agg(
@@ -140,7 +182,12 @@ def cost_anomalies(staged: DataFrame, k: float = 2.0, ordered: bool = True) -> D
     partition holds one row per active hour of one pair, so its size is bounded by
     the length of history, not by the number of events.
     """
-    hourly = hourly_cost(staged).where(F.col("team").isNotNull() & F.col("model").isNotNull())
+    return anomaly_mart(hourly_cost(staged), k, ordered)
+
+
+def anomaly_mart(hourly: DataFrame, k: float = 2.0, ordered: bool = True) -> DataFrame:
+    """The mart of :func:`cost_anomalies` from hourly cost."""
+    hourly = hourly.where(F.col("team").isNotNull() & F.col("model").isNotNull())
     pair = Window.partitionBy("team", "model")
     with_base = hourly.select(
         "event_hour",

@@ -119,7 +119,8 @@ def cost_audit(raw: DataFrame, prices: DataFrame) -> DataFrame:
 
     The recorded cost is first rounded to 8 decimals half away from zero, which
     removes float noise; what remains is a real difference, such as a cost metered
-    with an older price list.
+    with an older price list.  A recorded cost that is no number of dollars, such as
+    NaN, always differs.
     """
     usable = raw.where(
         F.col("input_tokens").isNotNull() & F.col("output_tokens").isNotNull() & F.col("cost_usd").isNotNull()
@@ -131,13 +132,13 @@ def cost_audit(raw: DataFrame, prices: DataFrame) -> DataFrame:
     recorded = F.round(F.col("cost_usd").try_cast("decimal(38,18)"), 8)
     return (
         rated.select("id", "model", "cost_usd", expected.alias("_expected"), recorded.alias("_recorded"))
-        .where(F.col("_recorded") != F.col("_expected"))
+        .where(~F.col("_recorded").eqNullSafe(F.col("_expected")))
         .select(
             "id",
             "model",
             "cost_usd",
             F.col("_expected").cast("double").alias("expected_cost_usd"),
-            (F.col("_recorded") - F.col("_expected")).cast("double").alias("difference_usd"),
+            F.coalesce((F.col("_recorded") - F.col("_expected")).cast("double"), F.col("cost_usd") - F.col("_expected").cast("double")).alias("difference_usd"),
         )
     )
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import money, usd_sum
+from ..functions.columns import usd_sum
 
 #: Default report time: the end of the four weeks the sample tables cover.
 DEFAULT_AS_OF = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -52,7 +52,7 @@ def team_cost_report(daily: DataFrame) -> DataFrame:
         daily.groupBy("team")
         .agg(
             F.sum("call_count").alias("total_calls"),
-            F.round(F.sum(money("total_cost_usd")), 6).cast("double").alias("total_cost_usd"),
+            usd_sum("total_cost_usd", digits=6).alias("total_cost_usd"),
             F.round(F.avg("avg_latency_ms"), 0).alias("avg_latency_ms"),
         )
         .orderBy(F.desc_nulls_first("total_cost_usd"))

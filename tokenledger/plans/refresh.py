@@ -1,8 +1,8 @@
 """The hourly refresh: stage, rebuild and publish the marts, check, then alert and report.
 
-The marts are written once to the run's folder and read back, which cuts their
-lineage: the checks, alerts and report read the small stored marts instead of
-recomputing them from the raw events, and a lost executor costs a re-read, not
+The raw events are summed up once, at the finest grain any mart needs.  The totals,
+the marts and the check verdicts are stored in the run's folder: later steps read
+these small tables instead of the raw events, and a lost executor costs a re-read, not
 a rebuild.  Only the twelve check verdicts are collected to the driver.
 """
 
@@ -45,14 +45,15 @@ def hourly_refresh(
 ) -> RefreshResult:
     """Run one refresh.  A failing check withholds alerts and report; the marts stay published."""
     staged = staging.stage_events(raw)
-    daily = _stored(marts.daily_team_cost(staged, ordered=False), work_dir, "fct_cost_by_team_daily")
-    efficiency = _stored(marts.model_efficiency(staged, ordered=False), work_dir, "fct_model_efficiency")
-    anomalies = _stored(marts.cost_anomalies(staged, ordered=False), work_dir, "fct_cost_anomalies")
+    usage = _stored(marts.usage_totals(staged), work_dir, "usage_totals")
+    daily = _stored(marts.daily_mart(usage, ordered=False), work_dir, "fct_cost_by_team_daily")
+    efficiency = _stored(marts.efficiency_mart(usage, ordered=False), work_dir, "fct_model_efficiency")
+    anomalies = _stored(marts.anomaly_mart(marts.hourly_mart(usage), ordered=False), work_dir, "fct_cost_anomalies")
     result = RefreshResult()
     result.published = publish(
         {"staged": staged, "daily": daily, "efficiency": efficiency, "anomalies": anomalies}
     )
-    result.verdicts = quality.fused_quality_verdicts(raw, daily).collect()
+    result.verdicts = _stored(quality.quality_verdicts(raw, staged, daily), work_dir, "check_verdicts").collect()
     result.passed = all(v.failures == 0 for v in result.verdicts)
     if result.passed:
         result.alerts = reports.recent_anomalies(anomalies, as_of, lookback)
@@ -69,7 +70,7 @@ def refresh_outcome(raw: DataFrame) -> DataFrame:
     is when the refresh releases alerts and the team report.  The window spans
     only the twelve verdict rows.
     """
-    daily = marts.daily_team_cost(staging.stage_events(raw), ordered=False)
-    verdicts = quality.fused_quality_verdicts(raw, daily)
+    staged = staging.stage_events(raw)
+    verdicts = quality.quality_verdicts(raw, staged, marts.daily_team_cost(staged, ordered=False))
     produced = F.min(F.col("failures") == 0).over(Window.partitionBy())
     return verdicts.withColumn("report_produced", produced)

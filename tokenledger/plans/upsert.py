@@ -1,24 +1,23 @@
 """Keep a stored daily cost mart current by merging increments of new raw rows.
 
-Increments are ranges of the raw table's ascending ``id``.  Distinct counts make
-the mart non-additive, so an increment does not add to stored rows; instead the
-days it touches are recomputed from every raw row seen so far and their
-partitions are overwritten; an unreadable saved position only means the next
-merge recomputes from the start.  The touched days are a semi-join, not a list
-collected to the driver, and dynamic partition overwrite replaces exactly the
-days present in the recomputed output.  A day of the aggregated mart is small,
-so each day is written as one file.  The last merged id is recorded only after the data
-is committed; a rerun after a stop recomputes the same days from the same rows,
-so no row is ever counted twice and no group is duplicated or deleted.
+Increments are ranges of the raw table's ascending ``id``.  The rows of an increment
+are read once and summed up per hour, team, model, vendor, user and feature; these
+totals are stored.  The mart's distinct counts don't add up, but all its columns follow
+from the totals, so the days an increment touches are rebuilt from theirs and
+overwritten.  The last merged id is recorded after the data is written.  An
+increment's totals lie in a folder named after the id it starts from, so a rerun after a stop
+replaces them: no row is counted twice.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import epoch_day_date
 from ..operators import marts, staging
 from ..sources.storage import path_exists, read_text, write_text
 
@@ -36,15 +35,13 @@ class DailyMartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.table = os.path.join(root, "fct_cost_by_team_daily")
+        self.totals = os.path.join(root, "usage_totals")
         self.state = os.path.join(root, "_last_merged_id")
 
     def last_merged_id(self) -> int | None:
-        """The last raw id merged, or None before the first merge (or after an unreadable save)."""
+        """The last raw id merged, or None before the first merge."""
         text = read_text(self.spark, self.state)
-        try:
-            return int(text) if text else None
-        except ValueError:
-            return None
+        return int(text) if text else None
 
     def _record(self, last_id: int) -> None:
         write_text(self.spark, self.state, str(last_id))
@@ -52,21 +49,31 @@ class DailyMartStore:
     def merge(self, raw: DataFrame, upto_id: int) -> None:
         """Merge raw rows with ``last_merged_id < id <= upto_id`` into the stored mart."""
         last = self.last_merged_id()
-        seen = raw.where(F.col("id") <= upto_id)
-        new = seen if last is None else seen.where(F.col("id") > last)
-        # One row per UTC day the increment touches: bounded by its calendar span.
-        touched = F.broadcast(staging.stage_events(new).select("event_date").distinct())
-        staged = staging.stage_events(seen).join(touched, "event_date", "left_semi")
-        daily = marts.daily_team_cost(staged, ordered=False).withColumn(
-            "day", F.date_format("event_date", "yyyy-MM-dd")
-        )
-        (
-            daily.repartition("day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.table)
-        )
+        if last is not None and upto_id <= last:
+            return
+        new = raw.where(F.col("id") <= upto_id)
+        if last is not None:
+            new = new.where(F.col("id") > last)
+        usage = marts.usage_totals(staging.stage_events(new)).withColumn("day", epoch_day_date(F.col("event_date")))
+        own = os.path.join(self.totals, f"after={'start' if last is None else last}")
+
+        def days() -> set[date]:
+            stored = self.spark.read.schema(usage.schema).parquet(own)
+            return {r["day"] for r in stored.select("day").distinct().collect()}
+
+        touched = days() if path_exists(self.spark, own) else set()  # what a stopped merge may have changed
+        usage.repartition("day").write.mode("overwrite").partitionBy("day").parquet(own)
+        touched |= days()
+        if touched:
+            totals = self.spark.read.schema(usage.schema).parquet(self.totals).where(F.col("day").isin(*touched))
+            daily = marts.daily_mart(totals, ordered=False).withColumn("day", epoch_day_date(F.col("event_date")))
+            (
+                daily.repartition("day")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day")
+                .parquet(self.table)
+            )
         self._record(upto_id)
 
     def read(self) -> DataFrame:

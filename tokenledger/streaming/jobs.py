@@ -20,6 +20,7 @@ from .ingest import LATENESS, TRIGGER_INTERVAL, with_trigger
 from .tables import KEY, PART, day_versioned_sink, insert_once_sink, read_day_versioned, replace_rows, versioned_sink
 from .windows import sliding_team_cost, user_sessions
 
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 RUNNING_TEAM_SCHEMA = "team string, calls bigint, total_cost_usd double, last_event_ts bigint"
 HOURLY_UPSERT_SCHEMA = "event_hour timestamp, team string, model string, call_count bigint, total_cost_usd double, day string"
 
@@ -129,9 +130,19 @@ def start_user_sessions(
     gap_seconds: int = 600,
     lateness: str = LATENESS,
 ) -> StreamingQuery:
-    """Sessions per raw user with an inactivity gap, emitted once the watermark passes their end."""
-    sessions = user_sessions(decoded.withWatermark("event_at", lateness), gap_seconds)
-    return _file_sink(sessions, path, checkpoint, trigger)
+    """Sessions per raw user with an inactivity gap, emitted once the watermark passes their end.
+
+    Each task merges its sessions before the shuffle, so that a busy service account
+    sends a few sessions to its task instead of all its events.
+    """
+    conf = decoded.sparkSession.conf
+    before = conf.get(MERGE_SESSIONS_EARLY)
+    conf.set(MERGE_SESSIONS_EARLY, "true")
+    try:
+        sessions = user_sessions(decoded.withWatermark("event_at", lateness), gap_seconds)
+        return _file_sink(sessions, path, checkpoint, trigger)  # a started stream keeps the settings it started with
+    finally:
+        conf.set(MERGE_SESSIONS_EARLY, before)
 
 
 def start_meter_calls(
