@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ("inference_events", "event_messages", "call_log", "model_prices")
+SOURCE_TABLES = ("inference_events", "event_messages", "call_log", "model_prices", "budgets")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -7,10 +7,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from tokenledger import jobs
-from tokenledger.operators import marts, quality, staging
+from tokenledger.operators import marts, quality, reports, staging
 from tokenledger.plans import archive, refresh, upsert
 from tokenledger.sources.tables import read_raw_events
 
+from .helpers import assert_same_rows
+
 
 def _clean(raw):
     """Rows that pass all twelve checks: named, costed and timed."""
@@ -117,3 +119,12 @@ def test_refresh_outcome_matches_the_report_decision(spark, small_dir):
     assert len(dirty) == len(clean) == 12
     assert not any(r.report_produced for r in dirty)
     assert all(r.report_produced for r in clean) and all(r.failures == 0 for r in clean)
+
+
+def test_run_from_the_call_log_reports_every_timed_event(spark, small_dir):
+    report = jobs.call_log_to_report(spark, small_dir)
+    events = jobs.meter_call_log(spark, small_dir).withColumn("id", F.monotonically_increasing_id())
+    expected = reports.team_cost_report(marts.daily_team_cost(staging.stage_events(events)))
+    rows = [tuple(r) for r in report.collect()]
+    assert rows and sum(r[1] for r in rows) == events.where("event_ts is not null").count()
+    assert_same_rows(rows, [tuple(r) for r in expected.collect()], report.columns)

@@ -10,12 +10,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tokenledger import jobs
+from tokenledger.operators import marts, staging
 from tokenledger.schemas import MESSAGE_SCHEMA
 from tokenledger.sources.tables import read_messages, read_prices
 from tokenledger.streaming import ingest, late
 from tokenledger.streaming import jobs as stream_jobs
 from tokenledger.streaming.tables import read_inserted, read_latest
 
+from .helpers import assert_same_rows
+
 BASE_S = 1_767_225_600  # 2026-01-01 00:00 UTC
 
 
@@ -208,3 +211,13 @@ def test_two_level_watermark_equals_running_max(spark, odd_dir, trigger_ms):
     expected = {r[0]: r[1] for r in brute.collect()}
     got = {r[0]: r[1] for r in late._watermarks(per_batch, trigger_ms).collect()}
     assert got == expected
+
+
+def test_anomaly_alerts_equal_a_batch_comparison(spark, odd_dir):
+    events = ingest.decode_events(read_messages(spark, odd_dir)).withColumn("id", F.lit(1))
+    hourly = marts.hourly_cost(staging.stage_events(events))
+    end = events.agg(F.max("event_at") - F.expr("INTERVAL 2 MINUTES")).first()[0]
+    finished = hourly.where(F.col("event_hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(end))
+    expected = marts.flag_anomalies(finished.join(jobs.cost_baseline(spark, odd_dir), ["team", "model"])).where("is_anomaly")
+    alerts = jobs.stream_anomaly_alerts(spark, odd_dir)
+    assert_same_rows([tuple(r) for r in alerts.collect()], [tuple(r) for r in expected.select(*alerts.columns).collect()], alerts.columns)

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ml import models
-from .operators import analytics, approx, marts, messages, metering, pricing, quality, reports, staging
+from .operators import analytics, approx, budgets, marts, messages, metering, pricing, quality, reports, staging
 from .operators.reports import DEFAULT_AS_OF, DEFAULT_LOOKBACK
-from .plans import archive, publish, refresh, upsert
+from .plans import archive, hourly_run, publish, refresh, upsert
 from .schemas import CALL_LOG_SCHEMA, RAW_EVENTS_SCHEMA
 from .sources import jdbc
 from .sources import messages as codec
-from .sources.storage import run_dir
-from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events
+from .sources.storage import materialize, run_dir
+from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events, read_table
 from .streaming import ingest, late, windows
 from .streaming import jobs as stream_jobs
 from .streaming.tables import read_inserted, read_latest
@@ -351,6 +351,16 @@ def minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.minute_windows(read_raw_events(spark, tables_dir))
 
 
+def budget_burn_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day on which a team's month-to-date spend passes 80% and 100% of its budget."""
+    return budgets.budget_burn_alerts(_staged(spark, tables_dir), read_table(spark, tables_dir, "budgets"))
+
+
+def monthly_chargeback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly charge per team: own spend plus a share of unattributed spend, sink replays removed."""
+    return budgets.monthly_chargeback(staging.stage_events(quality.dedup_raw_events(read_raw_events(spark, tables_dir))))
+
+
 # --- approximate -------------------------------------------------------------------
 
 
@@ -467,6 +477,16 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished hours of the event stream that cost far more than their team and model's stored baseline."""
+    root = run_dir(spark, "anomaly_alerts")
+    out = os.path.join(root, "alerts")
+    baseline = materialize(cost_baseline(spark, tables_dir))
+    q = stream_jobs.start_anomaly_alerts(_decoded_stream(spark, tables_dir), baseline, out, os.path.join(root, "_checkpoint"), trigger=None)
+    ingest.await_all([q])
+    return spark.read.parquet(out)
+
+
 def stream_meter_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Call log metered continuously as a stream, each call once."""
     root = run_dir(spark, "stream_meter")
@@ -496,14 +516,25 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.published_row_counts(spark, names)
 
 
+def _report(spark: SparkSession, result: refresh.RefreshResult) -> DataFrame:
+    if result.report is not None:
+        return result.report
+    return spark.createDataFrame([], "team string, total_calls bigint, total_cost_usd double, avg_latency_ms double")
+
+
 def hourly_refresh(
     spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = DEFAULT_LOOKBACK
 ) -> DataFrame:
     """The team cost report of a refresh, or no rows when a check fails."""
-    result = refresh.hourly_refresh(read_raw_events(spark, tables_dir), run_dir(spark, "refresh"), as_of, lookback)
-    if result.report is not None:
-        return result.report
-    return spark.createDataFrame([], "team string, total_calls bigint, total_cost_usd double, avg_latency_ms double")
+    return _report(spark, refresh.hourly_refresh(read_raw_events(spark, tables_dir), run_dir(spark, "refresh"), as_of, lookback))
+
+
+def call_log_to_report(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = DEFAULT_LOOKBACK
+) -> DataFrame:
+    """The team cost report of a whole run from the call log, or no rows when a check fails."""
+    calls, prices = read_call_log(spark, tables_dir), read_prices(spark, tables_dir)
+    return _report(spark, hourly_run.run_from_calls(calls, prices, run_dir(spark, "hourly_run"), as_of, lookback))
 
 
 def refresh_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:

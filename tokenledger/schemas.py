@@ -72,9 +72,19 @@ PRICE_SCHEMA = T.StructType(
     ]
 )
 
+BUDGET_SCHEMA = T.StructType(
+    [
+        T.StructField("budget_id", T.LongType()),
+        T.StructField("team", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("budget_usd", T.DecimalType(12, 2)),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "inference_events": RAW_EVENTS_SCHEMA,
     "event_messages": MESSAGE_SCHEMA,
     "call_log": CALL_LOG_SCHEMA,
     "model_prices": PRICE_SCHEMA,
+    "budgets": BUDGET_SCHEMA,
 }

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import SECONDS_PER_HOUR, event_seconds, usd_sum
+from ..functions.columns import SECONDS_PER_HOUR, event_seconds, normalize_dimension, usd_sum
+from ..operators.marts import flag_anomalies
 from ..operators.metering import metered_columns, price_metered
 from ..schemas import EVENT_FIELDS
 from ..sources.messages import is_json_object, message_text, with_decoded_fields
@@ -145,6 +146,30 @@ def start_user_sessions(
         conf.set(MERGE_SESSIONS_EARLY, before)
 
 
+def start_anomaly_alerts(
+    decoded: DataFrame,
+    baseline: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str | None = TRIGGER_INTERVAL,
+    lateness: str = LATENESS,
+    k: float = 2.0,
+) -> StreamingQuery:
+    """Alert once on each finished hour that costs over mean + ``k`` standard deviations of its team and model.
+
+    ``baseline`` holds the stored hourly baseline, one row per team and model.  Names and
+    costs of the stream are cleaned as in staging.
+    """
+    clean = decoded.select(
+        "event_at", normalize_dimension("team").alias("team"), normalize_dimension("model").alias("model"), F.coalesce("cost_usd", F.lit(0.0)).alias("cost_usd")
+    )
+    hours = clean.withWatermark("event_at", lateness).groupBy(F.window("event_at", "1 hour").alias("hour"), "team", "model")
+    hourly = hours.agg(usd_sum("cost_usd").alias("hourly_cost_usd")).select(F.col("hour.start").alias("event_hour"), "team", "model", "hourly_cost_usd")
+    alerts = flag_anomalies(hourly.join(baseline, ["team", "model"]), k).where("is_anomaly")
+    columns = ("event_hour", "team", "model", "hourly_cost_usd", "avg_hourly_cost", "stddev_hourly_cost", "cost_ratio")
+    return _file_sink(alerts.select(*columns), path, checkpoint, trigger)
+
+
 def start_meter_calls(
     calls: DataFrame,
     prices: DataFrame,
