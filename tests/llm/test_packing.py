@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tokenledger.llm.packing import pack_pieces, pack_texts, plan
+from tokenledger.llm.packing import WordIds, pack_pieces, pack_texts, plan
 
 from .samples import SCHEMA, documents, odd_texts
 
@@ -43,6 +43,14 @@ def test_plan_is_best_fit_decreasing(seed):
     assert len(used) == best_fit(lengths, 100)
 
 
+@pytest.mark.parametrize("text", ["\u0938\u095c\u0915 road", "a\u09df, b", "\u05d0\ufb2a\u05d0. \ufb2a"])
+def test_letters_that_come_apart_from_their_marks(text):
+    from tokenizers import Tokenizer
+
+    expected = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(WordIds(tokenizer_file()).encode([text])[0], "<u4").tolist() == expected
+
+
 def test_pieces_and_places(spark):
     from tokenizers import Tokenizer
 

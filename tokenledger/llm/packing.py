@@ -12,6 +12,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,11 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int,
     return out
 
 
+def only_letters(word: str) -> bool:
+    """Whether a word is letters alone, also in the composed form that the tokenizer reads, which parts some letters from their marks."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).isalpha())
+
+
 class WordIds:
     """Token ids of words, remembered as packed 32-bit numbers.
 
@@ -93,8 +99,8 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        ends = {w: w.rstrip(".,;:!?") for w in words if not w.isalpha()}
-        ended = {w: head for w, head in ends.items() if head != w and head.isalpha()}
+        ends = {w: w.rstrip(".,;:!?") for w in words if not only_letters(w)}
+        ended = {w: head for w, head in ends.items() if head != w and only_letters(head)}
         whole = list({w for w in words if w not in ends}.union(ended.values()).difference(self.known))
         rest = [w for w in ends if w not in ended] + list({w[len(head) :] for w, head in ended.items()}.difference(words, self.known))
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(whole)], add_special_tokens=False)[0].ids, "<u4")
