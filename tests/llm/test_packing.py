@@ -51,6 +51,15 @@ def test_letters_that_come_apart_from_their_marks(text):
     assert np.frombuffer(WordIds(tokenizer_file()).encode([text])[0], "<u4").tolist() == expected
 
 
+def test_special_strings_have_their_own_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("tokenledger.llm.packing.CACHED_WORDS", 4)
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file()), WordIds(tokenizer_file())
+    for text in ["One<|endoftext|>'s two", "<|startoftext|><|endoftext|>", "<|ENDOFTEXT|> <|endoftext|>\n.", "a <|endoftext |> b"]:
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pieces_and_places(spark):
     from tokenizers import Tokenizer
 

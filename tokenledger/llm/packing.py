@@ -9,6 +9,7 @@ their rank among pieces of that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -71,30 +72,49 @@ def only_letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or normalize("NFC", word).isalpha())
 
 
+def lower_words(text: str) -> list[str]:
+    # a capital sigma has two lower-case forms, of which the tokenizer knows one
+    return text.replace("\u03a3", "\u03c3").lower().replace("\n", " ").split(" ")
+
+
 class WordIds:
     """Token ids of words, remembered as packed 32-bit numbers.
 
     The tokenizer lower-cases, drops white space and never joins what it separates, so a
-    text's ids are those of its lower-case words in a row.
+    text's ids are those of its lower-case words in a row.  Special strings such as
+    ``<|endoftext|>`` have an id of their own, but only as written: they are found before
+    the text is lower-cased.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
+        #: Ids of special strings, with a space before them, which no word has.
+        self.special_ids = {f" {s}": np.array([i], "<u4").tobytes() for s, i in special.items()}
+        self.tokenizer.encode_special_tokens = True  # what looks special in lower case only is ordinary text
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = dict(self.special_ids)
+
+    def _split(self, text: str) -> list[str]:
+        """The lower-case words and the special strings of a text."""
+        words, start = [], 0
+        for found in self.special.finditer(text):
+            words += [*lower_words(text[start : found.start()]), f" {found.group()}"]
+            start = found.end()
+        return words + lower_words(text[start:]) if start else lower_words(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; a null text has none."""
-        # a capital sigma has two lower-case forms, of which the tokenizer knows one
-        split = [(t or "").replace("\u03a3", "\u03c3").lower().replace("\n", " ").split(" ") for t in texts]
+        split = [self._split(t or "") for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, set().union(*split)
+            self.known = dict(self.special_ids)
+            new = set().union(*split).difference(self.known)
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
