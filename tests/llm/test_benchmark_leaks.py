@@ -18,6 +18,21 @@ def test_copies_and_new_parameters_are_found(spark):
     assert leaks(spark, texts) == {(0, 0), (1, 0), (2, 0), (9, 0)}
 
 
+def test_names_that_start_sentences_are_parameters(spark):
+    item = "Tom has 5 apples. Tom buys 7 more. How many apples does Tom have?"
+    once = "There are 5 apples on a table. Tom takes 2 of them. How many are left?"
+    mixed = item.replace("Tom", "Zoe", 1).replace("Tom", "Max", 1)
+    texts = [item.replace("Tom", "Zoe"), FILLER + "They, The Hague and, Has. " + item, once.replace("Tom", "Zoe"), mixed, item.lower()]
+    assert leaks(spark, texts, [item, once]) == {(0, 0), (1, 0), (2, 1), (4, 0)}
+
+
+def test_a_number_is_one_parameter_however_it_is_written(spark):
+    item = "a farm sells 900 eggs and then 900 more for 6 kg of corn in (3,4) or 1,2,3 days"
+    written = item.replace("900", "1,000", 1).replace("900", "1000").replace("6 kg", "2.5 kg")
+    texts = [written, written.replace("1,000", "1.000").replace("2.5", "2,5"), item.replace("3,4", "3, 4").replace("1,2,3", "1, 2, 3"), written.replace("1,000", "1,001")]
+    assert leaks(spark, texts, [item]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_odd_items_and_rows(spark):
     assert leaks(spark, [QUESTION], [None, "", "too short", QUESTION, QUESTION]) == {(0, 3), (0, 4)}
     assert leaks(spark, [FILLER], [QUESTION]) == set()

@@ -1,10 +1,14 @@
 """Benchmark questions inside training documents, also when their parameters were changed.
 
-Numbers, units after numbers and names inside sentences become typed placeholders.
-What is left of a text is its template.  Windows of the templates of documents and
-benchmark items are joined by hash.  A document holds an item if it has nearly all
-windows of the item's template and its slots are consistent: wherever the item
-repeats a value, the document's version repeats one too.
+Numbers, units after numbers and names become typed placeholders.  What is left of a
+text is its template.  Windows of the templates of documents and benchmark items are
+joined by hash.  A document holds an item if it has nearly all windows of the item's
+template and its slots are consistent: wherever the item repeats a value, the
+document's version repeats one too.
+
+A capital letter that starts a sentence may or may not start a name, so a window with
+such a word is read both ways.  Slots that clash only if these words are names rule out
+only the windows that need that reading.
 """
 
 from __future__ import annotations
@@ -23,27 +27,50 @@ UNITS = (
     "gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres gallon gallons percent degree degrees "
     "dollar dollars cent cents euro euros usd eur gbp mph kph hz khz mhz ghz w kw v a j kj b kb mb gb tb"
 ).split()
+#: Marks between groups of three digits.
+GROUPING = r"[.,'\u2019\u00a0\u202f]"
+#: A number with grouped digits or decimals, or else plain digits.  Lists such as 1,2,3 or (3,4) and dates are several numbers.
+NUMBER = (
+    rf"(?=\d)(?:(?<!\d)(?<!\d[.,])(?:\d{{1,3}}({GROUPING})\d{{3}}(?:\1\d{{3}})*(?:[.,]\d+)?|\d+(?:\.|,(?!\d+[)\]}}]))\d+)(?![.,]?\d)|\d+)"
+)
 
 
 def marked_words(text: Column) -> Column:
-    """Lower-case words, with a number as #12, a unit after a number as %km and a name inside a sentence as @anna."""
-    text = F.translate(F.coalesce(text, F.lit("")), "#%@", "   ")
+    """Lower-case words, with a number as #12 or #2%5, a unit after a number as %km and a name as @anna.
+
+    A capitalised word that may be a name or just start a sentence is marked as &anna.
+    """
+    text = F.translate(F.coalesce(text, F.lit("")), "#%@&", "    ")
     text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", "@")
-    text = F.regexp_replace(text, r"\d+", " #$0 ")
-    text = F.regexp_replace(F.lower(text), rf"(#\d+) +(?=(?:{'|'.join(UNITS)})(?!\p{{L}}))", "$1 %")
-    return F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}#%@]+"), "")
+    text = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}\p{N}@])(?<!\d )", "&")
+    text = F.regexp_replace(text, NUMBER, " #$0 ")
+    text = F.regexp_replace(text, rf"(?<=\d){GROUPING}(?=\d{{3}}(?!\d))", "")
+    text = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "%")
+    text = F.regexp_replace(F.lower(text), rf"(#[\d%]+) +(?=(?:{'|'.join(UNITS)})(?!\p{{L}}))", "$1 %")
+    return F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}#%@&]+"), "")
 
 
-def template(words: Column) -> Column:
+def template(words: Column, starts_are_names: bool) -> Column:
     """Marked words with every value replaced by the mark of its type."""
-    return F.transform(words, lambda w: F.when(w < "A", F.substring(w, 1, 1)).otherwise(w))
+    start = lambda w: F.lit("@") if starts_are_names else F.ltrim(w, F.lit("&"))
+    return F.transform(words, lambda w: F.when(w.startswith("&"), start(w)).when(w < "A", F.substring(w, 1, 1)).otherwise(w))
 
 
 def windows(rows: DataFrame, key: str, window: int) -> DataFrame:
-    """``key``, ``at`` and ``hash`` of each run of ``window`` template words; shorter texts have none."""
-    words = rows.select(key, template(marked_words(F.col("text"))).alias("words"))
-    starts = F.when(F.size("words") >= window, F.sequence(F.lit(1), F.size("words") - window + 1))
-    return words.select(key, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, window)))).alias("at", "hash"))
+    """``key``, ``at``, ``hash`` and ``named`` of each run of ``window`` template words; shorter texts have none.
+
+    A run with words that may be names has a second row, ``named``, in which they are.
+    """
+    words = rows.select(key, marked_words(F.col("text")).alias("words")).where(F.size("words") >= window)
+    last = F.size("words") - window + 1
+    unsure = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.element_at("words", i).startswith("&"))
+    around = F.transform(unsure, lambda i: F.sequence(F.greatest(F.lit(1), i - window + 1), F.least(i, last)))
+    words = words.select(
+        key, template(F.col("words"), False).alias("plain"), template(F.col("words"), True).alias("names"),
+        F.sequence(F.lit(1), last).alias("starts"), F.array_distinct(F.flatten(around)).alias("unsure"),
+    )
+    run = lambda of, named: lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(of, i, window)).alias("hash"), F.lit(named).alias("named"))
+    return words.select(key, F.inline(F.concat(F.transform("starts", run("plain", False)), F.transform("unsure", run("names", True)))))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -58,8 +85,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, mi
     n_windows = item_windows.groupBy("item_id").agg(F.countDistinct("at").alias("n"))
     hits = materialize(
         windows(docs.where("doc_id is not null"), "doc_id", window)
-        .join(broadcast_if_small(item_windows.withColumnRenamed("at", "item_at")), "hash")
-        .select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
+        .join(broadcast_if_small(item_windows.withColumnsRenamed({"at": "item_at", "named": "item_named"})), "hash")
+        .select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), (F.col("named") | F.col("item_named")).alias("named"))
         .distinct()
     )
 
@@ -72,17 +99,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, mi
 
     def slots(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
         words = rows.select(key, F.posexplode(marked_words(F.col("text"))).alias(at, value))
-        return words.where(F.col(value) < "A").distinct()
+        readings = F.when(F.col(value).startswith("&"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
+        return words.where(F.col(value) < "A").select(key, at, F.translate(value, "&", "@").alias(value), F.explode(readings).alias("named")).distinct()
 
     suspects = docs.select("doc_id", "text").join(broadcast_if_small(likely.select("doc_id").distinct()), "doc_id", "left_semi")
     places = hits.join(likely, ["doc_id", "item_id"], "left_semi").select("doc_id", "item_id", "shift").distinct()
     pairs = (
         places.join(slots(items, "item_id", "slot", "item_value"), "item_id")
         .withColumn("doc_slot", F.col("slot") + F.col("shift"))
-        .join(slots(suspects, "doc_id", "doc_slot", "doc_value"), ["doc_id", "doc_slot"])
+        .join(slots(suspects, "doc_id", "doc_slot", "doc_value"), ["doc_id", "doc_slot", "named"])
     )
-    clashes = pairs.groupBy("doc_id", "item_id", "shift", "item_value").agg(F.countDistinct("doc_value").alias("values")).where("values > 1")
-    return covered(hits.join(clashes, ["doc_id", "item_id", "shift"], "left_anti"))
+    clashes = pairs.groupBy("doc_id", "item_id", "shift", "named", "item_value").agg(F.countDistinct("doc_value").alias("values")).where("values > 1")
+    return covered(hits.join(clashes, ["doc_id", "item_id", "shift", "named"], "left_anti"))
 
 
 def read_items(spark: SparkSession, tables_dir: str) -> DataFrame:
