@@ -1,5 +1,7 @@
-from tokenledger.llm.corpus import read_documents
-from tokenledger.llm.language_id import identify_documents, identify_texts
+import math
+
+from tokenledger.llm.corpus import is_held_out, read_documents
+from tokenledger.llm.language_id import identify_documents, identify_texts, learn
 
 from .samples import SCHEMA
 
@@ -21,6 +23,15 @@ def test_odd_texts(spark):
     assert got[105]["lang_pred"] in ("de", "en") and all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the cat sat on the mat", "en", "s", 0) for i in range(3000)] + [(i, "kissa istui matolla", "fi", "s", 0) for i in range(3000, 3010)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = learn(docs, sample=20)
+    n = {r["lang"]: r["count"] for r in docs.where(~is_held_out()).groupBy("lang").count().collect()}
+    assert model.languages == ["en", "fi"] and model.prior == [math.log(n["en"]), math.log(n["fi"])]
+    assert model.words["kissa"][1] > model.words["kissa"][0]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", None, None, None)], SCHEMA)
     assert [r["lang_pred"] for r in identify_texts(docs).collect()] == ["und"]

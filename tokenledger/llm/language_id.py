@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from .corpus import is_held_out, materialize, read_documents, row_slices
 
-#: Labelled documents that the model is learned from.
-SAMPLE_DOCUMENTS = 5_000
+#: Labelled documents that the model is learned from, about: of all languages, and at least of each that has as many.
+SAMPLE_DOCUMENTS, LEAST_DOCUMENTS = 5_000, 200
 #: Words and letter groups that the model holds, the most frequent ones.
 MAX_WORDS, MAX_GROUPS = 50_000, 50_000
 LONGEST_GROUP = 4
@@ -41,37 +41,41 @@ def groups(word: str, size: int) -> list[str]:
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> "Model | None":
-    """A model from the whole texts of at most ``sample`` documents, drawn by a hash of doc_id.
+    """A model from the whole texts of about ``sample`` documents, drawn by a hash of doc_id.
 
-    They have a language and are not held out.  Without any there is no model.
+    They have a language and are not held out.  Without any there is no model.  Of a rare
+    language a larger share is drawn, so that it is known as well; how common each
+    language is comes from all such documents.
     """
     usable = docs.where("lang is not null and text is not null and doc_id is not null").where(~is_held_out())
-    drawn = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    usable = usable.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
+    documents = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if not documents:
+        return None
+    share = sample / sum(documents.values())
+    shares = docs.sparkSession.createDataFrame([(lang, min(1.0, max(share, LEAST_DOCUMENTS / n))) for lang, n in documents.items()], "lang string, share double")
+    drawn = usable.join(F.broadcast(shares), "lang").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.col("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_slices(batches):
             words: dict[str, Counter] = {}
             for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
-                words.setdefault(lang, Counter({"": 0})).update(WORD.findall(text.lower()))
-                words[lang][""] += 1  # the empty word counts documents
+                words.setdefault(lang, Counter()).update(WORD.findall(text.lower()))
             out = []
             for lang, seen in words.items():
                 shown: Counter = Counter()
                 for word, n in seen.items():
                     for size in range(1, LONGEST_GROUP + 1):
-                        for group in groups(word, size) if word else ():
+                        for group in groups(word, size):
                             shown[group] += n
                 out += [(lang, True, k, n) for k, n in seen.items()] + [(lang, False, k, n) for k, n in shown.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["lang", "whole", "part", "n"])
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["lang", "whole", "part", "n"])
 
-    labelled = usable.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).join(F.broadcast(drawn), "doc_id")
-    parts = labelled.select("text", "lang").mapInArrow(count, "lang string, whole boolean, part string, n long").groupBy("whole", "part", "lang").agg(F.sum("n").alias("n"))
+    parts = drawn.select("text", "lang").mapInArrow(count, "lang string, whole boolean, part string, n long").groupBy("whole", "part", "lang").agg(F.sum("n").alias("n"))
     parts = materialize(parts.groupBy("whole", "part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("langs"), F.sum("n").alias("total")))
-    prior = parts.where("whole and part = ''").first()
-    if prior is None:
-        return None
-    best = lambda whole, most: parts.where((F.col("whole") == whole) & (F.col("part") != "")).orderBy(F.desc("total"), "part").limit(most).collect()
-    return Model(prior["langs"], {r["part"]: r["langs"] for r in best(True, MAX_WORDS)}, {r["part"]: r["langs"] for r in best(False, MAX_GROUPS)})
+    best = lambda whole, most: parts.where(F.col("whole") == whole).orderBy(F.desc("total"), "part").limit(most).collect()
+    return Model(documents, {r["part"]: r["langs"] for r in best(True, MAX_WORDS)}, {r["part"]: r["langs"] for r in best(False, MAX_GROUPS)})
 
 
 class Model:
