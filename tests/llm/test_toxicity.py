@@ -38,6 +38,13 @@ def test_disguised_words_are_restored(counts):
     assert reader.words("1" * 5000 + "a" * 5000)
 
 
+def test_slight_disguises_are_restored(spark):
+    # made-up insults, as a filter meets them
+    reader = Reader(collect_counts(letter_triples(documents(spark, [PLAIN + "what an ass he is "] * 50))))
+    for disguise, word in {"idiiot": "idiot", "sttupid": "stupid", "a s s": "ass", "i  d i\no \t t": "idiot"}.items():
+        assert word in reader.words(f"so {disguise} it is"), disguise
+
+
 def test_held_out_accuracy(spark, data_root):
     tables = f"{data_root}/sf0.1"
     scored = score_documents(spark, tables).where("held_out").join(read_labels(spark, tables), "doc_id")

@@ -51,9 +51,9 @@ WIDTH = len(LETTERS) + 1
 CODES = {c: i + 1 for i, c in enumerate(LETTERS)}
 LETTER = f"[{LETTERS}]"
 WORD = re.compile(f"{LETTER}+")
-#: A token with look-alikes or fillers between or before letters, or a letter three times in a row.
-DISGUISED = re.compile(rf"[{re.escape(''.join(LOOKALIKES) + FILLERS)}]{LETTER}|{LETTER}[{re.escape(''.join(LOOKALIKES))}]|({LETTER})\1\1")
-SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
+#: A token with look-alikes or fillers between or before letters, or a letter twice in a row.
+DISGUISED = re.compile(rf"[{re.escape(''.join(LOOKALIKES) + FILLERS)}]{LETTER}|{LETTER}[{re.escape(''.join(LOOKALIKES))}]|({LETTER})\1")
+SPACED = re.compile(r"(?<!\S)(?:\S\s++){2,}\S(?!\S)")
 SINGLE = frozenset(LETTERS) | frozenset(LOOKALIKES)
 
 
@@ -139,8 +139,8 @@ class Reader:
     def words(self, text: str) -> set[str]:
         text = text.lower()
         tokens = set(text.split())
-        if len(tokens & SINGLE) > 2:
-            tokens.update(SPACED.findall(text))
+        if not tokens.isdisjoint(SINGLE):
+            tokens.update(" ".join(spaced.split()) for spaced in SPACED.findall(text))
         found: set[str] = set()
         for token in tokens - self.plain:
             words = self.known.get(token)
