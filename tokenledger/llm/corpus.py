@@ -22,9 +22,9 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
-def is_held_out(doc_id: str = "doc_id") -> Column:
-    """True for the fifth of the documents that no model may learn from."""
-    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0
+def is_held_out(doc_id: str = "doc_id", parts: int = 5, part: int = 0) -> Column:
+    """True for the documents that no model may learn from: one ``part`` of so many ``parts``."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(parts)) == part
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
