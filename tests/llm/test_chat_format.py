@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from tokenledger.llm.chat_format import CHAT, format_conversations, read_back, summarize
 
 SCHEMA = "conv_id long, turn int, role string, text string"
@@ -43,3 +45,11 @@ def test_repeated_rows_null_turns_and_empty_table(spark):
     got = {r["conv_id"]: r["segments"] for r in format_conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert [s["text"] for s in got[1]][1::3] == ["a", "b", "b"] and len(got) == 2
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_line_breaks_in_a_role_are_kept(spark):
+    # made-up roles, to see that any role comes back as it was
+    roles = ["user\n", "50%\nof", "%0A", "%250A\\n"]
+    turns = spark.createDataFrame([(1, i, role, "a\nb") for i, role in enumerate(roles)], "conv_id long, turn int, role string, text string")
+    turns = format_conversations(turns).select(read_back(F.col("formatted")).alias("turns")).first()["turns"]
+    assert [(t["role"], t["text"]) for t in turns] == [(r, "a\nb") for r in roles]

@@ -1,5 +1,6 @@
 import math
 
+from tokenledger.llm import language_id
 from tokenledger.llm.corpus import is_held_out, read_documents
 from tokenledger.llm.language_id import identify_documents, identify_texts, learn
 
@@ -36,3 +37,11 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", None, None, None)], SCHEMA)
     assert [r["lang_pred"] for r in identify_texts(docs).collect()] == ["und"]
     assert identify_texts(docs.limit(0)).collect() == []
+
+
+def test_common_languages_do_not_push_out_the_words_of_a_rare_one(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_WORDS", 30)
+    rows = [(i, " ".join(f"{lang}{chr(97 + j % 26)}{chr(97 + i % 26)}" for j in range(40)), lang) for i, lang in enumerate(["xx", "yy"] * 100)]
+    rows += [(1000 + i, "rara avis", "zz") for i in range(9)]
+    model = learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {"rara", "avis"} <= set(model.words)

@@ -40,3 +40,9 @@ def test_null_repeated_and_missing_keys(spark):
 def test_whole_table(spark, odd_dir):
     rows = shard_documents(spark, odd_dir).collect()
     assert len(rows) == 1000 and min(r["size"] for r in rows) >= 1
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    rows = [(i, "same", i) for i in range(50)]
+    placed = assign_shards(spark.createDataFrame(rows, "doc_id long, text string, _start long"), "doc_id", 4).collect()
+    assert [r["doc_id"] for r in placed] != [] and all(r["_start"] == r["doc_id"] for r in placed)

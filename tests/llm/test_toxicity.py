@@ -45,6 +45,13 @@ def test_slight_disguises_are_restored(spark):
         assert word in reader.words(f"so {disguise} it is"), disguise
 
 
+def test_disguised_words_are_found_at_any_place(counts):
+    # made-up insult behind a long row of marks
+    reader = Reader(counts)
+    assert all("idiot" in reader.words("-" * n + "1d10t") for n in range(0, 1001, 7))
+    assert all("idiot" in reader.words("-" * n + "1d10t" + "-" * 50) for n in range(190, 205))
+
+
 def test_held_out_accuracy(spark, data_root):
     tables = f"{data_root}/sf0.1"
     scored = score_documents(spark, tables).where("held_out").join(read_labels(spark, tables), "doc_id")

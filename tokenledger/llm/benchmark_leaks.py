@@ -61,13 +61,14 @@ def windows(rows: DataFrame, key: str, window: int) -> DataFrame:
 
     A run with words that may be names has a second row, ``named``, in which they are.
     """
-    words = rows.select(key, marked_words(F.col("text")).alias("words")).where(F.size("words") >= window)
+    words = rows.select(key, marked_words(F.col("text")).alias("words"))
     last = F.size("words") - window + 1
-    unsure = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.element_at("words", i).startswith("&"))
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))  # a filter would mark the words twice
+    unsure = F.filter(F.when(last > 0, F.sequence(F.lit(1), F.size("words"))), lambda i: F.element_at("words", i).startswith("&"))
     around = F.transform(unsure, lambda i: F.sequence(F.greatest(F.lit(1), i - window + 1), F.least(i, last)))
     words = words.select(
         key, template(F.col("words"), False).alias("plain"), template(F.col("words"), True).alias("names"),
-        F.sequence(F.lit(1), last).alias("starts"), F.array_distinct(F.flatten(around)).alias("unsure"),
+        starts.alias("starts"), F.coalesce(F.array_distinct(F.flatten(around)), F.array().cast("array<int>")).alias("unsure"),
     )
     run = lambda of, named: lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(of, i, window)).alias("hash"), F.lit(named).alias("named"))
     return words.select(key, F.inline(F.concat(F.transform("starts", run("plain", False)), F.transform("unsure", run("names", True)))))

@@ -61,17 +61,27 @@ def unescaped(text: Column, template: Template = CHAT) -> Column:
     return F.regexp_replace(text, control_pattern(template, r"\\"), "")
 
 
+def one_line(role: Column) -> Column:
+    """A role without line breaks, which end it in the output; ``as_given`` brings them back."""
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def as_given(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def format_conversations(turns: DataFrame, template: Template = CHAT) -> DataFrame:
     """One row a conversation: ``segments`` with loss flags, their ``formatted`` text, and ``valid``.
 
     ``turns`` has conv_id, turn, role and text.  Turns are ordered by number, nulls
     first, then by role and text; repeated rows are separate turns.  A null role or
-    text counts as empty, and a line break in a role as a space.  ``valid`` is false if the roles break the order that the
-    template allows or end early; such conversations are formatted all the same.  A
+    text counts as empty; a line break in a role is written as ``%0A``.  ``valid`` is false
+    if the roles break the order that the template allows or end early; such
+    conversations are formatted all the same.  A
     conversation becomes one row, so it must fit a task's memory.
     """
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    rows = turns.select("conv_id", F.struct(F.col("turn"), F.translate(text("role"), "\n", " ").alias("role"), text("text").alias("text")).alias("t"))
+    rows = turns.select("conv_id", F.struct(F.col("turn"), one_line(text("role")).alias("role"), text("text").alias("text")).alias("t"))
     grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     moves = F.create_map(*(F.lit(x) for (state, role), after in template.moves.items() for x in (f"{state} {role}", after)))
     end = F.aggregate("turns", F.lit(template.start), lambda state, t: F.coalesce(F.try_element_at(moves, F.concat(state, F.lit(" "), t["role"])), F.lit("invalid")))
@@ -99,7 +109,7 @@ def read_back(formatted: Column, template: Template = CHAT) -> Column:
         cut = F.instr(body, "\n")
         start = len(template.open) + 1
         return F.struct(
-            unescaped(body.substr(F.lit(start), cut - start), template).alias("role"), unescaped(body.substr(cut + 1, F.length(body)), template).alias("text")
+            as_given(unescaped(body.substr(F.lit(start), cut - start), template)).alias("role"), unescaped(body.substr(cut + 1, F.length(body)), template).alias("text")
         )
 
     return F.transform(turns, turn)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ..sources.tables import table_path
 BROADCAST_ROWS = 1_000_000
 #: Rows that one task numbers.
 ROWS_PER_PART = 4_000
+#: Bytes of text that a task turns into Python objects at once.
+SLICE_BYTES = 4 << 20
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,11 +31,20 @@ def is_held_out(doc_id: str = "doc_id", parts: int = 5, part: int = 0) -> Column
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(parts)) == part
 
 
-def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Arrow batches in small slices, so that few texts are Python objects at a time."""
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 512, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in slices of so many rows and bytes of text at most, so that few texts are Python objects at a time.
+
+    A text that is longer is a slice of its own.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        texts = [c for c in batch.columns if pa.types.is_string(c.type) or pa.types.is_binary(c.type)]
+        ends = np.cumsum(sum((pc.binary_length(c).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for c in texts), np.zeros(batch.num_rows, np.int64)))
+        start = 0
+        while start < batch.num_rows:
+            full = int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), "right"))
+            stop = min(start + rows, max(full, start + 1))
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -49,16 +62,17 @@ def number_rows(df: DataFrame, groups: list[str], keys: list[str], name: str) ->
 
     A large group is split by a hash of ``keys``: each part is numbered by its own
     task and starts where the parts before it end, so no task sorts a whole group.
-    ``df`` is read three times and should be stored.
+    ``df`` is read three times and should be stored.  Its columns ``name`` and ``_part``
+    are replaced.
     """
+    df = df.drop(name, "_part")
     parts = max(1, math.ceil(df.count() / ROWS_PER_PART))
     df = df.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
     by = [*groups, "_part"]
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_start", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    starts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).withColumn(name, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     ranks = Window.partitionBy(*by).orderBy(*keys)
-    numbered = df.join(starts.drop("_rows"), by).withColumn(name, F.col("_start") + F.row_number().over(ranks) - 1)
-    return numbered.drop("_part", "_start")
+    return df.join(starts.drop("_rows"), by).withColumn(name, F.col(name) + F.row_number().over(ranks) - 1).drop("_part")
 
 
 __all__ = ["broadcast_if_small", "is_held_out", "materialize", "number_rows", "read_documents", "row_slices", "without_ids"]

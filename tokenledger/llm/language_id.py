@@ -15,14 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .corpus import is_held_out, materialize, read_documents, row_slices
 
 #: Labelled documents that the model is learned from, about: of all languages, and at least of each that has as many.
 SAMPLE_DOCUMENTS, LEAST_DOCUMENTS = 5_000, 200
-#: Words and letter groups that the model holds, the most frequent ones.
+#: Words and letter groups that the model holds for each language, the most frequent ones; other words are read by their groups.
 MAX_WORDS, MAX_GROUPS = 50_000, 50_000
 LONGEST_GROUP = 4
 #: Count that a word or group not seen in a language stands for.
@@ -73,8 +73,10 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> "Model | None":
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["lang", "whole", "part", "n"])
 
     parts = drawn.select("text", "lang").mapInArrow(count, "lang string, whole boolean, part string, n long").groupBy("whole", "part", "lang").agg(F.sum("n").alias("n"))
-    parts = materialize(parts.groupBy("whole", "part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("langs"), F.sum("n").alias("total")))
-    best = lambda whole, most: parts.where(F.col("whole") == whole).orderBy(F.desc("total"), "part").limit(most).collect()
+    place = F.row_number().over(Window.partitionBy("whole", "lang").orderBy(F.desc("n"), "part"))
+    parts = parts.withColumn("place", place).groupBy("whole", "part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("langs"), F.min("place").alias("place"))
+    parts = materialize(parts)
+    best = lambda whole, most: parts.where((F.col("whole") == whole) & (F.col("place") <= most)).select("part", "langs").collect()
     return Model(documents, {r["part"]: r["langs"] for r in best(True, MAX_WORDS)}, {r["part"]: r["langs"] for r in best(False, MAX_GROUPS)})
 
 
@@ -114,7 +116,7 @@ class Identifier:
     def __init__(self, model: Model):
         self.model = model
         self.known: dict[str, int] = {}
-        self.values = np.zeros((CACHED, len(model.languages)), np.float32)
+        self.values = np.zeros((1_000, len(model.languages)), np.float32)  # grows with the tokens seen
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The language and its probability; undetermined, with 0, for a text without a letter."""
@@ -132,6 +134,9 @@ class Identifier:
         new = {t for t in tokens if t not in self.known}
         if len(self.known) + len(new) > CACHED:
             self.known, new = {}, set(tokens)
+        if len(self.known) + len(new) > len(self.values):
+            more = np.zeros((len(self.known) + 2 * len(new), self.values.shape[1]), np.float32)
+            self.values = np.concatenate([self.values, more])
         for token in new:
             at = self.known[token] = len(self.known)
             found = [self.model.word(w) for w in WORD.findall(token.lower())]

@@ -24,8 +24,8 @@ from .corpus import materialize, number_rows, read_documents, row_slices
 
 CAPACITY = 4_096
 END_ID = 1
-#: Words whose ids a Python worker remembers.
-CACHED_WORDS = 800_000
+#: Words whose ids a task remembers, and their letters.
+CACHED_WORDS, CACHED_BYTES = 400_000, 16 << 20
 
 
 def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
@@ -98,7 +98,12 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the words remembered."""
         self.known: dict[str, bytes] = dict(self.special_ids)
+        self.known_bytes = 0
 
     def _split(self, text: str) -> list[str]:
         """The lower-case words and the special strings of a text."""
@@ -112,9 +117,11 @@ class WordIds:
         """The packed ids of each text; a null text has none."""
         split = [self._split(t or "") for t in texts]
         new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = dict(self.special_ids)
+        size = sum(map(len, new))
+        if len(self.known) + len(new) > CACHED_WORDS or self.known_bytes + size > CACHED_BYTES:
+            self.forget()
             new = set().union(*split).difference(self.known)
+        self.known_bytes += sum(map(len, new))
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
@@ -163,6 +170,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -
                 [rows.column("doc_id").take(pa.array(of)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
+        encoder.forget()
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")

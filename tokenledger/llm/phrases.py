@@ -128,7 +128,7 @@ def language(docs: DataFrame) -> Column:
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     """The texts of each batch, one language at a time."""
-    for part in row_slices(batches, 4096):
+    for part in row_slices(batches, 4096, 16 << 20):
         for lang in pc.unique(part.column("lang")):
             yield lang.as_py(), part.filter(pc.equal(part.column("lang"), lang)).column("text")
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,8 @@ FILLERS = " .-_*~'`^"
 SWAP, KEEP, REPEAT, FILL = math.log(0.2), math.log(0.002), math.log(0.05), math.log(0.7)
 #: Labelled documents that the word weights are learned from.
 SAMPLE_DOCUMENTS = 20_000
-#: Words that may have a weight.
-MAX_WEIGHTS = 20_000
 #: Least evidence for a word (a likelihood ratio statistic), and how far counts are smoothed.
 MIN_EVIDENCE, SMOOTHING = 24.0, 0.5
-#: Longer stretches are read in parts of this length.
-MAX_STRETCH = 200
 #: Distinct tokens that a task remembers.
 CACHED = 400_000
 
@@ -95,30 +92,35 @@ class Restorer:
         self.rows: dict[tuple[int, int], list[float]] = {}
 
     def restore(self, stretch: str) -> str:
-        """The likeliest plain words behind a stretch of lower-case text, joined by spaces."""
-        return " ".join(self._best(stretch[i : i + MAX_STRETCH]) for i in range(0, len(stretch), MAX_STRETCH))
+        """The likeliest plain words behind a stretch of lower-case text, joined by spaces.
 
-    def _best(self, stretch: str) -> str:
-        states, before = {(0, 0): (0.0, "")}, ""  # by the last two letters: log probability and text so far
+        The way back from a state is a chain of pairs (letter, rest of the way), so a long
+        stretch takes no more steps a character than a short one.
+        """
+        states, before = {(0, 0): (0.0, None)}, ""  # by the last two letters: log probability and way back
         for c in stretch + "\n":
             options = [(CODES.get(c, 0), c if c in CODES else " ", KEEP if c in LOOKALIKES else 0.0)]
             options += [(CODES[x], x, SWAP) for x in LOOKALIKES.get(c, "")]
             dropped = REPEAT if c == before else FILL if c in FILLERS else None
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for key, (score, text) in states.items():
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for key, (score, way) in states.items():
                 row = self.rows.get(key)
                 if row is None:
                     row = self.rows[key] = self.log[key].tolist()
-                found = [((key[1], code), (score + cost + row[code], text + x)) for code, x, cost in options if code or key[1]]
+                found = [((key[1], code), (score + cost + row[code], (x, way))) for code, x, cost in options if code or key[1]]
                 if dropped is not None:
-                    found.append((key, (score + dropped, text)))
+                    found.append((key, (score + dropped, way)))
                 elif c not in CODES and not key[1]:
-                    found.append((key, (score + options[0][2] + row[0], text)))
+                    found.append((key, (score + options[0][2] + row[0], way)))
                 for k, new in found:
-                    if k not in after or after[k] < new:
+                    if k not in after or after[k][0] < new[0]:
                         after[k] = new
             states, before = after, c
-        return max(states.values())[1].strip()
+        way, letters = max(states.values(), key=itemgetter(0))[1], []
+        while way:
+            letters.append(way[0])
+            way = way[1]
+        return "".join(reversed(letters)).strip()
 
 
 class Reader:
@@ -212,7 +214,7 @@ def learn(docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample: int =
     rate = lambda c: F.log((F.col(c) + SMOOTHING) / (total[c] + 2 * SMOOTHING))
     telling = (
         seen.where("word <> '' and bad > good").where(F.col("bad") > n * share).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word").limit(MAX_WEIGHTS).select("word", (rate("bad") - rate("good")).alias("weight"))
+        .select("word", (rate("bad") - rate("good")).alias("weight"))
     )
     return math.log(share / (1 - share)), {r["word"]: r["weight"] for r in telling.collect()}
 
