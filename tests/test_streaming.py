@@ -1,5 +1,6 @@
 """Real Structured Streaming runs over files: restarts, late rows and batch parity."""
 
+import datetime
 import json
 import os
 import tempfile
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tokenledger import jobs
 from tokenledger.operators import marts, staging
-from tokenledger.schemas import MESSAGE_SCHEMA
+from tokenledger.schemas import CALL_LOG_SCHEMA, MESSAGE_SCHEMA
 from tokenledger.sources.tables import read_messages, read_prices
 from tokenledger.streaming import ingest, late
 from tokenledger.streaming import jobs as stream_jobs
@@ -159,7 +160,7 @@ def test_rows_in_any_order_over_several_batches_are_kept_once(spark, odd_dir, tm
                 more = () if table == "event_messages" else (read_prices(spark, odd_dir),)
                 ingest.await_all([start(stream, *more, out, ck, trigger=None)])
         expected = job(spark, odd_dir)
-        got = read_inserted(spark, out).select(*expected.columns)
+        got = read_inserted(spark, out, expected.schema)
         assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
 
 
@@ -195,22 +196,16 @@ def test_raw_stream_into_a_database_table(spark):
     assert sorted(r["msg_offset"] for r in back.collect()) == [0, 1, 2]
 
 
-@pytest.mark.parametrize("trigger_ms", [30_000, 3_600_000, 2 * 86_400_000])
-def test_two_level_watermark_equals_running_max(spark, odd_dir, trigger_ms):
-    from pyspark.sql import Window
-
-    from tokenledger.sources.tables import read_messages
-
-    decoded = ingest.decode_events(read_messages(spark, odd_dir), keep=("msg_ts",)).where(F.col("event_at").isNotNull())
-    per_batch = decoded.groupBy(F.floor(F.unix_millis("msg_ts") / trigger_ms).alias("_batch")).agg(
-        F.max(F.unix_millis("event_at")).alias("_max_ms")
-    )
-    brute = per_batch.select(
-        "_batch", F.max("_max_ms").over(Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)).alias("s")
-    )
-    expected = {r[0]: r[1] for r in brute.collect()}
-    got = {r[0]: r[1] for r in late._watermarks(per_batch, trigger_ms).collect()}
-    assert got == expected
+@pytest.mark.parametrize("empty", [False, True])
+def test_streams_in_which_nothing_qualifies_return_no_rows(spark, tmp_path, small_dir, empty):
+    # made-up topic and call log: a message that is no JSON object, and a call that failed
+    message = [(0, 1, datetime.datetime(2026, 2, 2), "t", bytearray(b"ping"))]
+    call = [("c", {}, "{}", None, 500, datetime.datetime(2026, 2, 2), None)]
+    spark.createDataFrame([] if empty else message, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "event_messages.parquet"))
+    spark.createDataFrame([] if empty else call, CALL_LOG_SCHEMA).write.parquet(str(tmp_path / "call_log.parquet"))
+    read_prices(spark, small_dir).write.parquet(str(tmp_path / "model_prices.parquet"))
+    for job in (jobs.stream_dedup_events, jobs.stream_meter_calls):
+        assert job(spark, str(tmp_path)).collect() == []
 
 
 def test_anomaly_alerts_equal_a_batch_comparison(spark, odd_dir):

@@ -8,16 +8,17 @@ Parameters keep the defaults documented on the operators.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ml import models
-from .operators import analytics, approx, budgets, marts, messages, metering, pricing, quality, reports, staging
+from .operators import analytics, approx, budgets, dashboard, marts, messages, metering, pricing, quality, reach, reports, staging
 from .operators.reports import DEFAULT_AS_OF, DEFAULT_LOOKBACK
-from .plans import archive, hourly_run, publish, refresh, upsert
-from .schemas import CALL_LOG_SCHEMA, RAW_EVENTS_SCHEMA
+from .plans import archive, check_runs, erasure, hourly_run, publish, refresh, upsert
+from .schemas import CALL_LOG_SCHEMA, RAW_EVENTS_SCHEMA, TIMED_EVENT_SCHEMA
 from .sources import jdbc
 from .sources import messages as codec
 from .sources.storage import materialize, run_dir
@@ -79,6 +80,23 @@ def distinct_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.distinct_reach(_staged(spark, tables_dir))
 
 
+def cost_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every total and subtotal of calls, cost and users by day, team, vendor and model."""
+    return dashboard.cost_subtotals(_staged(spark, tables_dir))
+
+
+def model_switch_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team and feature's cost as billed, and as it would be on every listed model."""
+    return dashboard.model_switch_costs(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
+
+
+def rolling_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per team over the last 1, 7 and 28 days, for every day, from a stored daily summary."""
+    folder = os.path.join(run_dir(spark, "reach"), "daily_users")
+    reach.daily_users(_staged(spark, tables_dir)).write.parquet(folder)
+    return reach.rolling_reach(spark.read.parquet(folder))
+
+
 # --- reports -----------------------------------------------------------------------
 
 
@@ -98,12 +116,13 @@ def alert_count(
 
 def team_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-team totals re-aggregated from the daily mart, costliest first."""
-    return reports.team_cost_report(marts.daily_team_cost(_staged(spark, tables_dir)))
+    return reports.team_cost_report(marts.daily_team_cost(_staged(spark, tables_dir), ordered=False))
 
 
 def report_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand total of the team report's rounded costs."""
-    return reports.report_total(team_cost_report(spark, tables_dir))
+    daily = marts.daily_team_cost(_staged(spark, tables_dir), ordered=False)
+    return reports.report_total(reports.team_cost_report(daily, ordered=False))
 
 
 # --- pricing -----------------------------------------------------------------------
@@ -434,7 +453,7 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(root, "events")
     msgs = ingest.read_message_stream(spark, _messages_path(tables_dir))
     ingest.await_all([stream_jobs.start_dedup_events(msgs, out, os.path.join(root, "_checkpoint"), trigger=None)])
-    return read_inserted(spark, out)
+    return read_inserted(spark, out, TIMED_EVENT_SCHEMA)
 
 
 def stream_running_team_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,7 +515,7 @@ def stream_meter_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
         calls, read_prices(spark, tables_dir), out, os.path.join(root, "_checkpoint"), trigger=None
     )
     ingest.await_all([q])
-    return read_inserted(spark, out)
+    return read_inserted(spark, out, meter_call_log(spark, tables_dir).schema)
 
 
 # --- storage, publishing and refresh -------------------------------------------------
@@ -559,6 +578,21 @@ def raw_events_archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
     return archive.archive_by_day(read_raw_events(spark, tables_dir), path)
 
 
+def erase_user_events(spark: SparkSession, tables_dir: str, users: Sequence[str] = ("svc-eval-runner",)) -> DataFrame:
+    """Archives the raw events by day and erases the listed users; rows erased and kept per day that held any."""
+    folder = run_dir(spark, "erasure")
+    events = os.path.join(folder, "inference_events")
+    archive.archive_by_day(read_raw_events(spark, tables_dir), events)
+    return erasure.erase_users(spark, events, users, os.path.join(folder, "request"))
+
+
+def check_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve checks as run on every day, stored, each with the day since which it fails."""
+    folder = os.path.join(run_dir(spark, "checks"), "runs")
+    check_runs.store_runs(check_runs.daily_runs(read_raw_events(spark, tables_dir)), folder)
+    return check_runs.run_history(spark, folder)
+
+
 def daily_mart_upsert(spark: SparkSession, tables_dir: str, increments: int = 3) -> DataFrame:
     """Build the stored daily mart by merging the raw table in ``increments`` ascending id ranges."""
     raw = read_raw_events(spark, tables_dir)

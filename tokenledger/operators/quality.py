@@ -173,7 +173,7 @@ def cost_totals_reconciliation(staged: DataFrame, rel_tolerance: float = 1e-9) -
     one-row totals are stacked and folded into one row with a conditional
     aggregate, so no join is needed.
     """
-    daily = daily_team_cost(staged)
+    daily = daily_team_cost(staged, ordered=False)
     parts = [
         staged.agg(F.count(F.lit(1)).cast("double").alias("calls"), usd_sum("cost_usd").alias("cost")).withColumn(
             "part", F.lit("staged")
@@ -181,7 +181,7 @@ def cost_totals_reconciliation(staged: DataFrame, rel_tolerance: float = 1e-9) -
         daily.agg(F.sum("call_count").cast("double").alias("calls"), usd_sum("total_cost_usd").alias("cost")).withColumn(
             "part", F.lit("daily")
         ),
-        model_efficiency(staged)
+        model_efficiency(staged, ordered=False)
         .agg(F.lit(None).cast("double").alias("calls"), usd_sum("total_cost_usd").alias("cost"))
         .withColumn("part", F.lit("efficiency")),
         hourly_cost(staged)

@@ -41,22 +41,19 @@ def alert_count(alerts: DataFrame) -> DataFrame:
     return alerts.agg(F.count(F.lit(1)).alias("alert_count"))
 
 
-def team_cost_report(daily: DataFrame) -> DataFrame:
+def team_cost_report(daily: DataFrame, ordered: bool = True) -> DataFrame:
     """Per-team totals re-aggregated from the daily mart, costliest first.
 
     ``avg_latency_ms`` is the unweighted mean of the daily rows' means, rounded to
     whole milliseconds; cost is summed exactly and rounded to 6 decimals, both half
     away from zero.
     """
-    return (
-        daily.groupBy("team")
-        .agg(
-            F.sum("call_count").alias("total_calls"),
-            usd_sum("total_cost_usd", digits=6).alias("total_cost_usd"),
-            F.round(F.avg("avg_latency_ms"), 0).alias("avg_latency_ms"),
-        )
-        .orderBy(F.desc_nulls_first("total_cost_usd"))
+    report = daily.groupBy("team").agg(
+        F.sum("call_count").alias("total_calls"),
+        usd_sum("total_cost_usd", digits=6).alias("total_cost_usd"),
+        F.round(F.avg("avg_latency_ms"), 0).alias("avg_latency_ms"),
     )
+    return report.orderBy(F.desc_nulls_first("total_cost_usd")) if ordered else report
 
 
 def report_total(report: DataFrame) -> DataFrame:

@@ -43,7 +43,10 @@ def hourly_refresh(
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = DEFAULT_LOOKBACK,
 ) -> RefreshResult:
-    """Run one refresh.  A failing check withholds alerts and report; the marts stay published."""
+    """Run one refresh.  A failing check withholds alerts and report; the marts stay published.
+
+    Alerts, their count, the report and its total are stored beside the marts.
+    """
     staged = staging.stage_events(raw)
     usage = _stored(marts.usage_totals(staged), work_dir, "usage_totals")
     daily = _stored(marts.daily_mart(usage, ordered=False), work_dir, "fct_cost_by_team_daily")
@@ -60,6 +63,9 @@ def hourly_refresh(
         result.alert_count = reports.alert_count(result.alerts)
         result.report = reports.team_cost_report(daily)
         result.report_total = reports.report_total(result.report)
+        released = {"recent_anomalies": result.alerts, "alert_count": result.alert_count, "team_cost_report": result.report, "report_total": result.report_total}
+        for name, rows in released.items():
+            _stored(rows, work_dir, name)
     return result
 
 

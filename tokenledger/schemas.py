@@ -42,6 +42,9 @@ EVENT_SCHEMA = T.StructType(
 
 RAW_EVENTS_SCHEMA = T.StructType([T.StructField("id", T.LongType())] + EVENT_SCHEMA.fields)
 
+#: Decoded events with their time as a timestamp.
+TIMED_EVENT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_at", T.TimestampType())])
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("msg_partition", T.IntegerType()),

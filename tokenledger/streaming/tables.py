@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import usd_sum
 from ..sources.storage import path_exists
@@ -138,9 +139,11 @@ def insert_once_sink(root: str, prepare: Callable[[DataFrame], DataFrame]) -> Ca
     return write
 
 
-def read_inserted(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of an insert-only table."""
-    return spark.read.parquet(root).drop(KEY, PART, BATCH)
+def read_inserted(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of an insert-only table; none if nothing was ever inserted."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root).select(*schema.names)
 
 
 BATCHES = "_batches"
