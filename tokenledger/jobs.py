@@ -23,7 +23,7 @@ from .sources import jdbc
 from .sources import messages as codec
 from .sources.storage import materialize, run_dir
 from .sources.tables import read_call_log, read_messages, read_prices, read_raw_events, read_table
-from .streaming import ingest, late, windows
+from .streaming import corrections, ingest, late, windows
 from .streaming import jobs as stream_jobs
 from .streaming.tables import read_inserted, read_latest
 
@@ -447,6 +447,20 @@ def stream_late_data(spark: SparkSession, tables_dir: str, runs: int = 8) -> Dat
     return late.late_rows(spark.read.parquet(paths.raw_table), spark.read.parquet(paths.window_table))
 
 
+def stream_window_corrections(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Published minute windows with the corrections that late events gave.
+
+    Replays the captured topic in order of arrival, one part for each micro-batch.
+    """
+    root = run_dir(spark, "corrections")
+    topic, tables = os.path.join(root, "topic"), os.path.join(root, "windows")
+    for part in late.arrival_slices(read_messages(spark, tables_dir), batches):
+        part.write.mode("append").parquet(topic)
+        decoded = codec.decode_events(ingest.read_message_stream(spark, topic))
+        ingest.await_all([corrections.start_corrected_windows(decoded, tables, os.path.join(root, "_checkpoint"), trigger=None)])
+    return corrections.read_corrected(spark, tables)
+
+
 def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One decoded event per distinct message, producer retries dropped in the stream."""
     root = run_dir(spark, "stream_dedup")
