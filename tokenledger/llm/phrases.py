@@ -34,6 +34,8 @@ HELD = 4_000_000
 WORDS_PER_BUCKET = 4_000_000
 #: Places at the end of a trie that are searched for room.
 NEAR_END = 1_000
+#: Parts in which the phrases of a language are ranked before the best of all parts are.
+RANKING_PARTS = 64
 #: Characters that end a piece of text; no phrase goes beyond them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
@@ -271,8 +273,10 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     inside = inside.groupBy("lang", "phrase").agg(F.max("a").alias("most"))
     mere_part = (F.col("most") * 100 >= F.col("a") * PART_PERCENT)
     kept = scored.join(inside, ["lang", "phrase"], "left").where(~F.coalesce(mere_part, F.lit(False)))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    rank = lambda *groups: F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+    best = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS)))  # no task sorts a whole language
+    best = best.withColumn("rank", rank("lang", "part")).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", rank("lang")).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
