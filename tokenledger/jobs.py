@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ml import models
-from .operators import analytics, approx, budgets, dashboard, marts, messages, metering, pricing, quality, reach, reports, staging
+from .operators import analytics, approx, budgets, dashboard, marts, messages, metering, pricing, quality, reach, reports, staging, team_names
 from .operators.reports import DEFAULT_AS_OF, DEFAULT_LOOKBACK
 from .plans import archive, check_runs, erasure, hourly_run, publish, refresh, upsert
 from .schemas import CALL_LOG_SCHEMA, RAW_EVENTS_SCHEMA, TIMED_EVENT_SCHEMA
@@ -90,6 +90,11 @@ def model_switch_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.model_switch_costs(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
 
 
+def likely_misspelt_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team names that are probably misspellings of another one, with the calls and cost booked on them."""
+    return team_names.likely_misspelt_teams(_staged(spark, tables_dir))
+
+
 def rolling_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per team over the last 1, 7 and 28 days, for every day, from a stored daily summary."""
     folder = os.path.join(run_dir(spark, "reach"), "daily_users")
