@@ -73,7 +73,7 @@ def correcting_sink(root: str, lateness: timedelta = LATENESS) -> Callable[[Data
             end = F.unix_seconds("window_end")
             sums.where(end <= closed).select(*SUM_COLUMNS).write.mode("overwrite").parquet(own("corrections"))
             hour = epoch_seconds_to_hour(end)
-            sums.where(end > closed).select(*SUM_COLUMNS, hour.alias(HOUR)).write.mode("overwrite").partitionBy(HOUR).parquet(own("waiting"))
+            sums.where(end > closed).select(*SUM_COLUMNS, hour.alias(HOUR)).repartition(HOUR).write.mode("overwrite").partitionBy(HOUR).parquet(own("waiting"))
         finally:
             sums.unpersist()
         waiting = _read(spark, os.path.join(root, "waiting")).where((F.col(BATCH) <= batch_id) & (end > closed) & (end <= now_closed))
