@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ml import models
-from .operators import analytics, approx, budgets, dashboard, marts, messages, metering, pricing, quality, reach, reports, staging, team_names
+from .operators import analytics, approx, budgets, causes, dashboard, marts, messages, metering, past_prices, pricing, quality, reach, reports, staging, team_names
 from .operators.reports import DEFAULT_AS_OF, DEFAULT_LOOKBACK
 from .plans import archive, check_runs, erasure, hourly_run, publish, refresh, upsert
 from .schemas import CALL_LOG_SCHEMA, RAW_EVENTS_SCHEMA, TIMED_EVENT_SCHEMA
@@ -70,6 +70,16 @@ def cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.cost_anomalies(_staged(spark, tables_dir))
 
 
+def anomaly_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users, features and vendors behind each anomalous hour."""
+    return causes.anomaly_causes(_staged(spark, tables_dir))
+
+
+def alert_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that hourly runs would have raised, and whether all history still supports them."""
+    return causes.alert_replay(_staged(spark, tables_dir))
+
+
 def latency_band_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls and spend on fast, middling and slow calls per model and vendor."""
     return marts.latency_band_cost(_staged(spark, tables_dir))
@@ -148,6 +158,11 @@ def cost_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.cost_audit(read_raw_events(spark, tables_dir), read_prices(spark, tables_dir))
 
 
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which one price explains all recorded costs of a model."""
+    return past_prices.price_history(read_raw_events(spark, tables_dir))
+
+
 def provider_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw model name with its vendor by prefix and its row count."""
     return pricing.provider_classification(read_raw_events(spark, tables_dir))

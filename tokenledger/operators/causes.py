@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_seconds_to_hour, usd_sum
 from ..sources.storage import materialize
-from .marts import anomaly_mart, flag_anomalies, hourly_cost, hourly_mart, usage_totals
+from .marts import flag_anomalies, hourly_cost
 
 CAUSE_COLUMNS = ("user_id", "feature", "provider")
 PAIR = ("team", "model")
 
 
+def _flagged(hourly: DataFrame, known: WindowSpec, k: float) -> DataFrame:
+    """Each hour with whether it stands out among the hours of ``known``."""
+    cost = F.col("hourly_cost_usd")
+    return flag_anomalies(hourly.withColumns({"avg_hourly_cost": F.avg(cost).over(known), "stddev_hourly_cost": F.stddev_samp(cost).over(known)}), k)
+
+
 def _slices(usage: DataFrame, *keys: str) -> DataFrame:
     """Exact cost per ``keys`` and slice: every choice of fixed ``CAUSE_COLUMNS``, named in ``fixed_columns``."""
     costs = usage.groupBy(*keys, *CAUSE_COLUMNS).agg(usd_sum("cost_usd").alias("cost_usd"))
@@ -23,11 +32,10 @@ def _slices(usage: DataFrame, *keys: str) -> DataFrame:
     return level.groupBy(*keys, "fixed_columns", *CAUSE_COLUMNS).agg(usd_sum("cost_usd").alias("cost_usd"))
 
 
-def _same(left: DataFrame, right: DataFrame, columns: tuple[str, ...]) -> Column:
-    condition = F.lit(True)
-    for c in columns:
-        condition = condition & left[c].eqNullSafe(right[c])
-    return condition
+def _match(left: DataFrame, right: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:
+    """``left`` joined to ``right`` on ``columns``, where NULL equals NULL; only ``left`` keeps their names."""
+    right = right.withColumnsRenamed({c: f"_{c}" for c in columns})
+    return left.join(right, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns)), how)
 
 
 def _wider(causes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -50,11 +58,12 @@ def anomaly_causes(staged: DataFrame, min_share: float = 0.5, k: float = 2.0) ->
     no narrower slice reaches as much.  Every anomaly has a cause, if only the one that fixes
     nothing.  Past costs are summed up only for slices that cost enough in the hour itself.
     """
-    usage = materialize(usage_totals(staged, ("event_hour", *PAIR, *CAUSE_COLUMNS)))
-    hourly = hourly_mart(usage)
+    named = staged.where("team is not null and model is not null")
+    usage = materialize(named.groupBy("event_hour", *PAIR, *CAUSE_COLUMNS).agg(usd_sum("cost_usd").alias("cost_usd")))
+    hourly = usage.groupBy("event_hour", *PAIR).agg(usd_sum("cost_usd").alias("hourly_cost_usd"))
     active = Window.partitionBy(*PAIR)
     refunds = hourly_refunds(usage)
-    anomalies = anomaly_mart(hourly, k, ordered=False).withColumn("hours", F.count(F.lit(1)).over(active)).where("is_anomaly")
+    anomalies = _flagged(hourly, active, k).withColumn("hours", F.count(F.lit(1)).over(active)).where("is_anomaly")
     anomalies = anomalies.join(refunds, [*PAIR], "left").select(
         "event_hour", *PAIR, "hours", (F.col("hourly_cost_usd") - F.col("avg_hourly_cost")).alias("whole_excess"), F.coalesce("refunds", F.lit(0.0)).alias("refunds")
     )
@@ -66,10 +75,9 @@ def anomaly_causes(staged: DataFrame, min_share: float = 0.5, k: float = 2.0) ->
     slice_key = (*PAIR, "fixed_columns", *CAUSE_COLUMNS)
     past = _slices(usage.join(anomalies.select(*PAIR).distinct(), [*PAIR], "left_semi"), *PAIR).withColumnRenamed("cost_usd", "past_cost_usd")
     excess = F.col("cost_usd") - F.col("past_cost_usd") / F.col("hours")
-    shares = likely.join(past, _same(likely, past, slice_key)).select("event_hour", *(likely[c] for c in slice_key), (excess / F.col("whole_excess")).alias("share"))
+    shares = _match(likely, past, slice_key, "inner").select("event_hour", *slice_key, (excess / F.col("whole_excess")).alias("share"))
     causes = materialize(shares.where(F.col("share") >= min_share))
-    wider = _wider(causes, ("event_hour", *PAIR))
-    return causes.join(wider, _same(causes, wider, ("event_hour", *slice_key)), "left_anti").select("event_hour", *slice_key, "share")
+    return _match(causes, _wider(causes, ("event_hour", *PAIR)), ("event_hour", *slice_key), "left_anti").select("event_hour", *slice_key, "share")
 
 
 def hourly_refunds(usage: DataFrame) -> DataFrame:
@@ -86,11 +94,6 @@ def alert_replay(staged: DataFrame, k: float = 2.0) -> DataFrame:
     hourly = hourly_cost(staged.where("team is not null and model is not null"))
     pair = Window.partitionBy(*PAIR)
     known = pair.orderBy("event_hour").rowsBetween(Window.unboundedPreceding, 0)
-
-    def flagged(rows: DataFrame, over) -> DataFrame:
-        cost = F.col("hourly_cost_usd")
-        return flag_anomalies(rows.withColumns({"avg_hourly_cost": F.avg(cost).over(over), "stddev_hourly_cost": F.stddev_samp(cost).over(over)}), k)
-
-    later = flagged(hourly, pair).select("event_hour", *PAIR, "hourly_cost_usd", F.col("is_anomaly").alias("still_anomaly"))
+    later = _flagged(hourly, pair, k).select("event_hour", *PAIR, "hourly_cost_usd", F.col("is_anomaly").alias("still_anomaly"))
     next_hour = epoch_seconds_to_hour(F.unix_seconds("event_hour") + 3600)
-    return flagged(later, known).where("is_anomaly").select(next_hour.alias("run_at"), *PAIR, "hourly_cost_usd", "cost_ratio", "still_anomaly")
+    return _flagged(later, known, k).where("is_anomaly").select(next_hour.alias("run_at"), *PAIR, "hourly_cost_usd", "cost_ratio", "still_anomaly")

@@ -35,8 +35,8 @@ SEVERAL: Price = (None, None)
 def daily_sums(raw: DataFrame) -> DataFrame:
     """``SUMS``, ``calls`` and ``odd_calls`` (with a cost that no price gives) per raw model and UTC day."""
     known = raw.where("event_ts is not null and model is not null and cost_usd is not null and input_tokens >= 0 and output_tokens >= 0 and input_tokens + output_tokens > 0")
-    units = F.round(money("cost_usd"), 8) * 100_000_000
-    usable = F.col("cost_usd").between(0, MAX_CALL_USD)
+    cost = F.round(money("cost_usd"), 8)
+    units, usable = cost * 100_000_000, F.coalesce(cost.between(0, MAX_CALL_USD), F.lit(False))
     whole = lambda c: c.cast("decimal(19,0)")
     rows = known.select(
         "model", event_date_of().alias("day"), usable.alias("usable"),
