@@ -1,3 +1,4 @@
+from tokenledger.llm import benchmark_leaks
 from tokenledger.llm.benchmark_leaks import find_leaks, remove_leaks
 
 from .samples import SCHEMA, documents
@@ -33,6 +34,35 @@ def test_a_number_is_one_parameter_however_it_is_written(spark):
     assert leaks(spark, texts, [item]) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_short_items_are_found_in_documents_that_consist_of_them(spark):
+    assert leaks(spark, ["Add 5 apples!", "add 7 apples", "We add 5 apples to it", "Add"], ["Add 5 apples"]) == {(0, 0), (1, 0)}
+
+
+def test_tables_of_values(spark):
+    numbers = " ".join(str(n * n) for n in range(40))
+    longer = " ".join(str(n) for n in range(3000))
+    sums = f"What is the sum of all these numbers here: {numbers}"
+    changed = sums.replace("1521", "1522").replace("1444", "1445")
+    repeats = "Sort these numbers, please: 7 8 9 7 8 9 7 8 9"
+    texts = [longer, f"{longer} {numbers} {longer}", changed, f"{longer}. {changed} {longer}", repeats.replace("7", "1"), repeats.replace("7", "1", 1), "0 " * 3000]
+    assert leaks(spark, texts, [numbers, sums, repeats, "0 " * 60]) == {(1, 0), (2, 0), (3, 0), (2, 1), (3, 1), (4, 2), (6, 3)}
+
+
+def test_values_are_joined_once_for_each_place(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        rows = benchmark_leaks_materialize(rows)
+        sizes.append(rows.count())
+        return rows
+
+    benchmark_leaks_materialize = benchmark_leaks.materialize
+    monkeypatch.setattr(benchmark_leaks, "materialize", counted)
+    numbers = " ".join(str(n) for n in range(60))
+    assert leaks(spark, [" ".join(str(n * 7) for n in range(20_000))], [f"Add up: {numbers}"]) == set()
+    assert max(sizes) < 200
+
+
 def test_odd_items_and_rows(spark):
     assert leaks(spark, [QUESTION], [None, "", "too short", QUESTION, QUESTION]) == {(0, 3), (0, 4)}
     assert leaks(spark, [FILLER], [QUESTION]) == set()
