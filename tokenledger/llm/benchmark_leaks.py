@@ -140,7 +140,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, mi
     placed = hits.select("doc_id", "item_id", "shift").distinct().join(item_windows.where("valued"), "item_id")
     valued_hits = (
         placed.withColumn("at", F.col("item_at") + F.col("shift"))
-        .join(windows(suspects, "doc_id", window), ["doc_id", "at", "hash"])
+        .join(windows(suspects.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", window), ["doc_id", "at", "hash"])
         .select("doc_id", "item_id", "item_at", "shift", named)
     )
     hits = materialize(hits.union(valued_hits).distinct())
