@@ -1,8 +1,10 @@
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from tokenledger.llm.repeated_passages import kept_words, remove_repeats
+from tokenledger.llm.repeated_passages import _window_hashes, kept_words, remove_repeats
 
 from .samples import SCHEMA, documents, odd_texts
 
@@ -52,3 +54,16 @@ def test_repeated_ids_null_ids_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_hashing_a_chunk_takes_little_more_than_its_hashes():
+    text = " ".join(f"w{i % 997}" for i in range(500))
+    table = pa.table({"text": [text] * 2000})
+    tracemalloc.start()
+    try:
+        hashes = _window_hashes(table, 20)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(hashes) == 2000 * 481
+    assert peak < 5 * hashes.nbytes

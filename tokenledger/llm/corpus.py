@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,28 @@ def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 512, size: int = S
             start = stop
 
 
+def free_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers live on between tasks, and the allocators keep what a task freed: an
+    executor would hold the most that each of its workers ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` function that frees its memory when its task ends."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        free_memory()
+
+    return task
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; a larger table is left to Spark's own choice."""
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
@@ -75,4 +98,4 @@ def number_rows(df: DataFrame, groups: list[str], keys: list[str], name: str) ->
     return df.join(starts.drop("_rows"), by).withColumn(name, F.col(name) + F.row_number().over(ranks) - 1).drop("_part")
 
 
-__all__ = ["broadcast_if_small", "is_held_out", "materialize", "number_rows", "read_documents", "row_slices", "without_ids"]
+__all__ = ["broadcast_if_small", "free_memory", "is_held_out", "materialize", "number_rows", "read_documents", "row_slices", "tidy", "without_ids"]

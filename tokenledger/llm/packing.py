@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import materialize, number_rows, read_documents, row_slices
+from .corpus import materialize, number_rows, read_documents, row_slices, tidy
 
 CAPACITY = 4_096
 END_ID = 1
+#: Text bytes that a task splits into words at a time; each word is an object of ten times its size.
+SPLIT_BYTES = 1 << 19
 #: Words whose ids a task remembers, and their letters.
 CACHED_WORDS, CACHED_BYTES = 400_000, 16 << 20
 
@@ -159,7 +161,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer_file)
         end = np.array([END_ID], "<u4").tobytes()
-        for rows in row_slices(batches):
+        for rows in row_slices(batches, size=SPLIT_BYTES):
             out = []
             for i, ids in enumerate(encoder.encode(rows.column("text").to_pylist())):
                 ids += end
@@ -173,16 +175,16 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -
         encoder.forget()
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
+    return docs.mapInArrow(tidy(run), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens."""
     pieces = materialize(pieces)
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    entries = pieces.sparkSession.createDataFrame(
-        plan(histogram, capacity), "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
-    )
+    names = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
+    places = np.array(plan(histogram, capacity), np.int64).reshape(-1, len(names))
+    entries = pieces.sparkSession.createDataFrame(pa.table(list(places.T), names))  # from Arrow, no Python worker has to start
     ranked = number_rows(pieces, ["length"], ["doc_id", "piece"], "rank")
     at = F.col("rank") - F.col("first_rank")
     taken = ranked.join(F.broadcast(entries), (ranked["length"] == entries["length"]) & F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1))

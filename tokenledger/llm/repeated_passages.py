@@ -16,6 +16,7 @@ chunk nor a bucket grows with the corpus.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import read_documents
+from .corpus import free_memory, read_documents, row_slices
 
 WINDOW_WORDS = 20
 #: Text bytes that one task hashes at a time.
 CHUNK_BYTES = 6_000_000
+#: Text bytes of a chunk whose words are in memory at a time; positions and hashes take many times the text.
+SLICE_BYTES = 1 << 20
 #: Quantiles of doc_id that the driver asks for; between two of them, ids are split evenly.
 MAX_QUANTILES = 2_000
 
@@ -86,18 +89,21 @@ class Words:
             out[active] = out[active] * BYTE_BASE + self.bytes[self.start[active] + i] + np.uint64(1)
         return _mixed(out)
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of every run of ``size`` words inside one text."""
+    def window_starts(self, size: int) -> np.ndarray:
+        """First word of every run of ``size`` words inside one text."""
+        text_end = np.repeat(self.first_word[1:], np.diff(self.first_word))
+        return np.flatnonzero(np.arange(len(text_end)) + size <= text_end)
+
+    def window_hashes(self, size: int) -> np.ndarray:
+        """Hash of every run of ``size`` words inside one text."""
         words = self.hashes()
         n = len(words) - size + 1
         if n <= 0:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            return np.zeros(0, np.uint64)
         rolled = np.zeros(n, np.uint64)
         for i in range(size):
             rolled = rolled * WORD_BASE + words[i : i + n]
-        text_end = np.repeat(self.first_word[1:], np.diff(self.first_word))
-        starts = np.flatnonzero(np.arange(n) + size <= text_end[:n])
-        return starts, _mixed(rolled[starts])
+        return _mixed(rolled[self.window_starts(size)])
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -105,9 +111,72 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start")).combine_chunks()
 
 
-def _text_column(table: pa.Table) -> pa.Array:
-    column = table["text"].combine_chunks()
-    return column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
+def _slices(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    return row_slices(table.to_batches(), 65_536, SLICE_BYTES)
+
+
+def _window_hashes(table: pa.Table, window: int) -> np.ndarray:
+    """The hashes of all windows of a table's texts, in order."""
+    return np.concatenate([np.zeros(0, np.uint64), *(Words(rows.column("text")).window_hashes(window) for rows in _slices(table))])
+
+
+def _unpacked(messages: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in messages)])
+
+
+def _freed(out: pa.Table) -> pa.Table:
+    free_memory()
+    return out
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are among ``known``."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    known = np.sort(known)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
+def _without(rows: pa.RecordBatch, words: Words, starts: np.ndarray, window: int) -> pa.RecordBatch:
+    """Rows without the words of the windows at ``starts``, and with what was removed."""
+    change = np.zeros(len(words.start) + 1, np.int64)
+    change[starts] += 1
+    change[starts + window] -= 1
+    gone = np.cumsum(change[:-1]) > 0
+    # intervals never cross texts: a text's first word starts a new one
+    opens = gone.copy()
+    opens[1:] &= ~gone[:-1]
+    heads = words.first_word[:-1][np.diff(words.first_word) > 0]
+    opens[heads] = gone[heads]
+    closes = gone.copy()
+    closes[:-1] &= ~gone[1:]
+    tails = words.first_word[1:][np.diff(words.first_word) > 0] - 1
+    closes[tails] = gone[tails]
+    begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    place = np.searchsorted(begin, words.first_word)
+    shift = np.repeat(words.first_word[:-1], np.diff(place))
+    spans = pa.StructArray.from_arrays([pa.array(begin - shift, pa.int64()), pa.array(end - shift, pa.int64())], names=["start", "end"])
+    total = np.concatenate([[0], np.cumsum(gone)])
+    n_removed = total[words.first_word[1:]] - total[words.first_word[:-1]]
+    changed = np.flatnonzero(n_removed)
+    kept = rows.column("text").to_pylist() if len(changed) else None
+    for i in changed:
+        at, to = words.first_word[i], words.first_word[i + 1]
+        data = words.bytes[words.offsets[i] : words.offsets[i + 1]].tobytes()
+        pieces, free = [], at
+        for b, e in [*zip(begin[place[i] : place[i + 1]], end[place[i] : place[i + 1]]), (to, to)]:
+            if b > free:
+                pieces.append(data[words.start[free] - words.offsets[i] : words.end[b - 1] - words.offsets[i]])
+            free = e
+        kept[i] = b" ".join(pieces).decode()
+    if kept is not None:
+        field = rows.schema.field("text")
+        rows = rows.set_column(rows.schema.get_field_index("text"), field, pa.array(kept, field.type))
+    return (
+        rows.append_column("n_words", pa.array(np.diff(words.first_word), pa.int64()))
+        .append_column("n_removed", pa.array(n_removed, pa.int64()))
+        .append_column("removed", pa.ListArray.from_arrays(pa.array(place, pa.int32()), spans))
+    )
 
 
 def _with_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
@@ -146,7 +215,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int
 
     def send(table: pa.Table) -> pa.Table:
         chunk = table["_chunk"][0].as_py()
-        found = np.unique(Words(_text_column(_in_order(table))).windows(window)[1])
+        found = np.unique(_window_hashes(table, window))
         parts = np.split(found, np.searchsorted(found, edges))
         full = [i for i, part in enumerate(parts) if len(part)]
         return pa.table({"bucket": pa.array(full, pa.int32()), "_chunk": pa.array([chunk] * len(full), pa.int32()), "hashes": pa.array([parts[i].tobytes() for i in full], pa.binary())})
@@ -154,10 +223,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("_chunk")
         chunks = table["_chunk"].to_numpy()
-        packed = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["hashes"]]
-        hashes, owner = np.concatenate(packed), np.repeat(chunks, [len(x) for x in packed])
+        hashes, owner = _unpacked(table["hashes"]), np.repeat(chunks, pc.binary_length(table["hashes"]).to_numpy() // 8)
         order = np.argsort(hashes, kind="stable")
-        later = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
+        hashes, owner = hashes[order], owner[order]
+        later = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
         later = later[np.argsort(owner[later], kind="stable")]
         to, first = np.unique(owner[later], return_index=True)
         known = np.split(hashes[later], first[1:]) if len(to) else []
@@ -165,57 +234,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = _in_order(table)
-        texts = _text_column(table)
-        words = Words(texts)
-        starts, hashes = words.windows(window)
+        hashes = _window_hashes(table, window)
         again = np.ones(len(hashes), bool)
         again[np.unique(hashes, return_index=True)[1]] = False
-        if answers.num_rows:
-            again |= np.isin(hashes, np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in answers["hashes"]]))
-        change = np.zeros(len(words.start) + 1, np.int64)
-        change[starts[again]] += 1
-        change[starts[again] + window] -= 1
-        gone = np.cumsum(change[:-1]) > 0
-        # intervals never cross texts: a text's first word starts a new one
-        opens = gone.copy()
-        opens[1:] &= ~gone[:-1]
-        heads = words.first_word[:-1][np.diff(words.first_word) > 0]
-        opens[heads] = gone[heads]
-        closes = gone.copy()
-        closes[:-1] &= ~gone[1:]
-        tails = words.first_word[1:][np.diff(words.first_word) > 0] - 1
-        closes[tails] = gone[tails]
-        begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        place = np.searchsorted(begin, words.first_word)
-        shift = np.repeat(words.first_word[:-1], np.diff(place))
-        spans = pa.StructArray.from_arrays([pa.array(begin - shift, pa.int64()), pa.array(end - shift, pa.int64())], names=["start", "end"])
-        total = np.concatenate([[0], np.cumsum(gone)])
-        n_removed = total[words.first_word[1:]] - total[words.first_word[:-1]]
-        changed = np.flatnonzero(n_removed)
-        kept = texts.to_pylist() if len(changed) else None
-        for i in changed:
-            at, to = words.first_word[i], words.first_word[i + 1]
-            data = words.bytes[words.offsets[i] : words.offsets[i + 1]].tobytes()
-            pieces, free = [], at
-            for b, e in [*zip(begin[place[i] : place[i + 1]], end[place[i] : place[i + 1]]), (to, to)]:
-                if b > free:
-                    pieces.append(data[words.start[free] - words.offsets[i] : words.end[b - 1] - words.offsets[i]])
-                free = e
-            kept[i] = b" ".join(pieces).decode()
-        out = table.drop_columns(["_chunk"])
-        if kept is not None:
-            out = out.set_column(out.column_names.index("text"), "text", pa.array(kept, pa.string()))
-        return (
-            out.append_column("n_words", pa.array(np.diff(words.first_word), pa.int64()))
-            .append_column("n_removed", pa.array(n_removed, pa.int64()))
-            .append_column("removed", pa.ListArray.from_arrays(pa.array(place, pa.int32()), spans))
-        )
-
-    sent = dealt.groupBy("_chunk").applyInArrow(send, "bucket int, _chunk int, hashes binary")
-    answers = sent.groupBy("bucket").applyInArrow(answer, "_chunk int, hashes binary")
+        again |= _among(hashes, _unpacked(answers["hashes"]))
+        del hashes
+        out, done = [], 0
+        for rows in _slices(table.drop_columns(["_chunk"])):
+            words = Words(rows.column("text"))
+            starts = words.window_starts(window)
+            out.append(_without(rows, words, starts[again[done : done + len(starts)]], window))
+            done += len(starts)
+        return pa.Table.from_batches(out)
+
+    sent = dealt.groupBy("_chunk").applyInArrow(lambda table: _freed(send(table)), "bucket int, _chunk int, hashes binary")
+    answers = sent.groupBy("bucket").applyInArrow(lambda table: _freed(answer(table)), "_chunk int, hashes binary")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     schema = f"{columns}, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
-    return dealt.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(cut, schema)
+    return dealt.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(lambda table, known: _freed(cut(table, known)), schema)
 
 
 def kept_words(text: str = "text"):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .corpus import is_held_out, materialize, read_documents, row_slices, without_ids
+from .corpus import is_held_out, materialize, read_documents, row_slices, tidy, without_ids
 
 #: Letters that the language model tells apart; anything else ends a word.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäçèéêëìíîïñòóôöùúûüœæåø"
@@ -202,7 +202,7 @@ def learn(docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample: int =
                 toxic += [label] * len(own)
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.int32())], ["word", "toxic"])
 
-    found = rows.select("text", "toxic").mapInArrow(run, "word string, toxic int")
+    found = rows.select("text", "toxic").mapInArrow(tidy(run), "word string, toxic int")
     seen = materialize(found.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).where("word = '' or bad > 1"))
     total = seen.where("word = ''").first()
     if total is None or not total["bad"] or not total["good"]:
@@ -239,7 +239,7 @@ def score_texts(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None = N
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores), pa.array(found, pa.list_(pa.string()))], ["doc_id", "score", "evidence"])
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, evidence array<string>")
+    return docs.mapInArrow(tidy(run), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, evidence array<string>")
 
 
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
