@@ -51,6 +51,30 @@ def test_letters_that_come_apart_from_their_marks(text):
     assert np.frombuffer(WordIds(tokenizer_file()).encode([text])[0], "<u4").tolist() == expected
 
 
+def test_letters_of_every_script():
+    from tokenizers import Tokenizer
+
+    letters = [c for c in map(chr, range(0x20000)) if c.isalpha()][::5]
+    texts = [f"a{c}b {c}, {c}{c}'s" for c in letters]
+    expected = [e.ids for e in Tokenizer.from_file(tokenizer_file()).encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(tokenizer_file()).encode(texts)] == expected
+
+
+def test_only_what_is_not_letters_takes_the_slow_way():
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.seen = tokenizer, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.seen += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = WordIds(tokenizer_file())
+    encoder.tokenizer = Recorder(encoder.tokenizer)
+    encoder.encode(["Plain words, (mostly) été*** and words###", "plain words, don't"])
+    assert sorted(encoder.tokenizer.seen) == ["###", "(mostly)", "***", ",", "don't"]
+
+
 def test_special_strings_have_their_own_ids(monkeypatch):
     from tokenizers import Tokenizer
 

@@ -13,10 +13,13 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import pairwise
+from string import punctuation
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from .corpus import materialize, number_rows, read_documents, row_slices, tidy
 
 CAPACITY = 4_096
 END_ID = 1
-#: Text bytes that a task splits into words at a time; each word is an object of ten times its size.
+#: Text bytes that a task splits into words at a time; each different word is an object of ten times its size.
 SPLIT_BYTES = 1 << 19
 #: Words whose ids a task remembers, and their letters.
 CACHED_WORDS, CACHED_BYTES = 400_000, 16 << 20
@@ -74,9 +77,10 @@ def only_letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or normalize("NFC", word).isalpha())
 
 
-def lower_words(text: str) -> list[str]:
+def lower_lines(text: str) -> str:
+    """The lower-case words of a text, one a line."""
     # a capital sigma has two lower-case forms, of which the tokenizer knows one
-    return text.replace("\u03a3", "\u03c3").lower().replace("\n", " ").split(" ")
+    return text.replace("\u03a3", "\u03c3").lower().replace(" ", "\n")
 
 
 class WordIds:
@@ -89,7 +93,7 @@ class WordIds:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
@@ -97,6 +101,9 @@ class WordIds:
         #: Ids of special strings, with a space before them, which no word has.
         self.special_ids = {f" {s}": np.array([i], "<u4").tobytes() for s, i in special.items()}
         self.tokenizer.encode_special_tokens = True  # what looks special in lower case only is ordinary text
+        #: The same vocabulary for composed lower-case letters, without the patterns that take half the time.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -107,32 +114,36 @@ class WordIds:
         self.known: dict[str, bytes] = dict(self.special_ids)
         self.known_bytes = 0
 
-    def _split(self, text: str) -> list[str]:
-        """The lower-case words and the special strings of a text."""
-        words, start = [], 0
+    def _lines(self, text: str) -> str:
+        """The lower-case words and the special strings of a text, one a line."""
+        lines, start = [], 0
         for found in self.special.finditer(text):
-            words += [*lower_words(text[start : found.start()]), f" {found.group()}"]
+            lines += [lower_lines(text[start : found.start()]), f" {found.group()}"]
             start = found.end()
-        return words + lower_words(text[start:]) if start else lower_words(text)
+        return "\n".join([*lines, lower_lines(text[start:])])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; a null text has none."""
-        split = [self._split(t or "") for t in texts]
-        new = set().union(*split).difference(self.known)
-        size = sum(map(len, new))
-        if len(self.known) + len(new) > CACHED_WORDS or self.known_bytes + size > CACHED_BYTES:
+        words = pc.split_pattern(pa.array([self._lines(t or "") for t in texts], pa.large_string()), "\n")
+        coded = words.values.dictionary_encode()  # only different words become Python objects
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = set(distinct).difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS or self.known_bytes + sum(map(len, new)) > CACHED_BYTES:
             self.forget()
-            new = set().union(*split).difference(self.known)
+            new = set(distinct).difference(self.known)
         self.known_bytes += sum(map(len, new))
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        _, ends, packed = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        return [packed[a:b].to_pybytes() for a, b in pairwise(cuts)]
 
     def _learn(self, words: set[str]) -> None:
-        ends = {w: w.rstrip(".,;:!?") for w in words if not only_letters(w)}
+        ends = {w: w.rstrip(punctuation) for w in words if not only_letters(w)}
         ended = {w: head for w, head in ends.items() if head != w and only_letters(head)}
-        whole = list({w for w in words if w not in ends}.union(ended.values()).difference(self.known))
-        rest = [w for w in ends if w not in ended] + list({w[len(head) :] for w, head in ended.items()}.difference(words, self.known))
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(whole)], add_special_tokens=False)[0].ids, "<u4")
+        whole = list(words.difference(ends).union(ended.values()).difference(self.known))
+        rest = list({w[len(head) :] for w, head in ended.items()}.union(ends.keys() - ended.keys()).difference(self.known))
+        ids = np.array(self.letters.encode_batch_fast([normalize("NFC", " ".join(whole))], add_special_tokens=False)[0].ids, "<u4")
         cuts = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
         packed = ids.tobytes()
         self.known.update(zip(whole, map(packed.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))  # letters alone are one word each
