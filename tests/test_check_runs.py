@@ -32,6 +32,7 @@ def test_runs_equal_checks_over_the_rows_of_their_day(spark, request, folder):
     for day in (days[0], days[len(days) // 2]):
         end = (day - dt.date(1970, 1, 1)).days * 86_400_000 + 86_400_000
         assert of_run(runs, day) == verdicts(raw.where(F.col("event_ts").isNull() | (F.col("event_ts") < end)))
+    raw.unpersist()  # or later plans over the same table read the stored rows
 
 
 def test_a_key_fails_from_the_day_of_its_second_row(spark):
